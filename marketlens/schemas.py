@@ -92,3 +92,13 @@ ANCHOR = T.StructType([
     T.StructField("href", T.StringType()),
     T.StructField("n_attrs", T.IntegerType()),
 ])
+
+# Cursor positions with no usable landed response, kept for refetching.
+QUARANTINED_PAGES = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
