@@ -36,6 +36,7 @@ def build_session(master: str = "local[*]", app_name: str = "marketlens",
         # Fetch jobs have side effects; never run a task twice on purpose.
         .config("spark.speculation", "false")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -60,3 +60,18 @@ def test_score_into_existing_table_continues_ids(spark, sf0001, tmp_path):
     assert sorted(r.id for r in first) == list(range(1, 8))
     assert min(r.id for r in second) == 8
     assert scored.read().count() == len(first) + len(second)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_jdbc_round_trip_returns_lookback_unchanged(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = J.jdbc_scan(spark, tables)
+    import io
+    from contextlib import redirect_stdout
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        got.explain("formatted")
+    assert "*GreaterThan(CREATED_AT" in buf.getvalue()
+    raw = spark.read.parquet(f"{tables}/raw_posts.parquet")
+    want = raw.where(F.col("created_at") > F.lit("2024-05-30 00:00:00").cast("timestamp_ntz"))
+    assert sorted(got.collect(), key=lambda r: r.id) == sorted(want.collect(), key=lambda r: r.id)
