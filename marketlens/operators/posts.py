@@ -84,8 +84,11 @@ def attach_authors(posts: DataFrame, authors: DataFrame) -> DataFrame:
     """
     a = authors.select(F.col("request_id").alias("_rid"), F.col("auth_id").alias("_aid"),
                        "username", "verified")
+    # The request id is never null; a null-safe match keeps Spark from
+    # inferring a filter on one side only, so posts and authors read one
+    # shared exchange of the decoded pages.
     joined = posts.join(
-        a, (F.col("request_id") == F.col("_rid")) & (F.col("auth_id") == F.col("_aid")), "left")
+        a, F.col("request_id").eqNullSafe(F.col("_rid")) & (F.col("auth_id") == F.col("_aid")), "left")
     return joined.drop("_rid", "_aid", "auth_id")
 
 

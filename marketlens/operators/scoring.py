@@ -72,7 +72,10 @@ def with_scores(df: DataFrame, text_col: str, model, labels: list[str],
     runs in Python is called once per row.
     """
     text = mask_text(F.col(text_col)) if mask else F.col(text_col)
-    scored = (df.withColumn("_logits", model.logits(text))
+    # The model input is its own column, so the mask is computed once per row
+    # however often the model refers to its input.
+    scored = (df.withColumn("_text", text)
+              .withColumn("_logits", model.logits(F.col("_text")))
               .withColumn("_probs", softmax(F.col("_logits")))
               .withColumn("_ranking", class_ranking(F.col("_probs"))))
     cols = {
@@ -84,7 +87,7 @@ def with_scores(df: DataFrame, text_col: str, model, labels: list[str],
     }
     for name in wanted:
         scored = scored.withColumn(name, cols[name])
-    return scored.drop("_logits", "_probs", "_ranking")
+    return scored.drop("_text", "_logits", "_probs", "_ranking")
 
 
 def label_posts(posts: DataFrame, model, labels: list[str], out: str = "polarity") -> DataFrame:
