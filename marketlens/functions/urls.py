@@ -35,3 +35,19 @@ def search_url(query: Column, start_time: Column, page_size: Column,
 def absolute_link(href: Column, base: str = NEWS_SITE) -> Column:
     """Prefix the site's base URL, also to an already absolute href."""
     return F.concat(F.lit(base), href)
+
+
+# Daily archive list pages: day serial 39448 is 2008-01-01, one more per day;
+# the month is not zero-padded.
+ARCHIVE_FIRST_DAY = "2008-01-01"
+ARCHIVE_FIRST_SERIAL = 39448
+ARCHIVE_TEMPLATE = "/archivelist/year-%d,month-%d,starttime-%d.cms"
+
+
+def archive_serial(day: Column) -> Column:
+    return F.datediff(day, F.lit(ARCHIVE_FIRST_DAY).cast("date")) + F.lit(ARCHIVE_FIRST_SERIAL)
+
+
+def archive_url(day: Column, base: str = NEWS_SITE) -> Column:
+    """URL of the archive list page of one day."""
+    return F.format_string(base + ARCHIVE_TEMPLATE, F.year(day), F.month(day), archive_serial(day))

@@ -132,3 +132,28 @@ def crawl_failures(archive_pages: DataFrame, article_pages: DataFrame) -> DataFr
     return (failed.join(latest_ok, ["source", "target"], "left")
             .select("source", "fetch_id", "crawl_id", "target", "fetched_at", "status", "error",
                     F.coalesce(F.col("_last_ok") > F.col("fetched_at"), F.lit(False)).alias("retried")))
+
+
+def archive_days(ranges: DataFrame, start_col: str = "start", end_col: str = "end") -> DataFrame:
+    """One row per day of each (start, end) range, both ends included, with
+    the archive URL of the day. Ranges starting before the archive's first day
+    or ending before they start are rejected, in the job, row by row."""
+    from marketlens.functions.urls import ARCHIVE_FIRST_DAY, archive_url
+
+    first = F.lit(ARCHIVE_FIRST_DAY).cast("date")
+    s, e = F.col(start_col).cast("date"), F.col(end_col).cast("date")
+    checked = ranges.withColumn(
+        "_ok", F.when(s < first, F.raise_error(F.concat(F.lit("archive starts on " + ARCHIVE_FIRST_DAY + ", not "), s.cast("string"))))
+        .when(e < s, F.raise_error(F.concat(F.lit("range ends before it starts: "), s.cast("string"), F.lit(" > "), e.cast("string"))))
+        .otherwise(F.lit(True)))
+    days = checked.where(F.col("_ok")).withColumn("Dt", F.explode(F.sequence(s, e)))
+    return days.drop("_ok").withColumn("url", archive_url(F.col("Dt")))
+
+
+def archive_calendar(spark, start: str, end: str | None = None) -> DataFrame:
+    """Days from ``start`` to ``end`` (default: today in UTC) with their URLs."""
+    import datetime as _dt
+
+    end = end or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
+    ranges = spark.createDataFrame([(start, end)], "start string, end string")
+    return archive_days(ranges).select("Dt", "url")
