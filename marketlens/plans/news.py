@@ -186,3 +186,15 @@ def corpus_csv_recompress(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_work_path(spark, "news_corpus_csv_gz")
     write_csv(read_csv(spark, source, NEWS_CORPUS), target, compression="gzip")
     return read_csv(spark, target, NEWS_CORPUS)
+
+
+def news_sentiment_pretrained(spark: SparkSession, tables_dir: str, model_path: str,
+                              tokenizer_path: str, max_length: int = 512,
+                              batch_size: int = 16) -> DataFrame:
+    """Corpus bodies scored by a pretrained financial classifier (ONNX export
+    and its tokenizer), truncated to its input limit, batched on executors."""
+    from marketlens.operators.models import BatchModel, onnx_sequence_classifier
+
+    model = BatchModel(f"news:{model_path}", onnx_sequence_classifier(model_path, tokenizer_path, max_length),
+                       batch_size)
+    return news_sentiment(spark, tables_dir, model=model)

@@ -333,3 +333,17 @@ def recent_post_sentiment(spark: SparkSession, tables_dir: str, run_date: str =
     return scored.select(
         "request_id", "page_no", "pos", F.col("tweet_id").try_cast("bigint").alias("tweet_id"),
         "created_at", "tweet", "polarity", "retweet_cnt", "like_cnt", "username", "verified")
+
+
+def post_sentiment_pretrained(spark: SparkSession, tables_dir: str, model_path: str,
+                              tokenizer_path: str, max_length: int = 512,
+                              batch_size: int = 32) -> DataFrame:
+    """Stored posts labelled by a pretrained classifier (ONNX export and its
+    tokenizer, labels of the post model), masked text, batched on executors."""
+    from marketlens.operators.models import BatchModel, onnx_sequence_classifier
+    from marketlens.session import ship_package
+
+    ship_package(spark)
+    model = BatchModel(f"post:{model_path}", onnx_sequence_classifier(model_path, tokenizer_path, max_length),
+                       batch_size)
+    return post_sentiment(spark, tables_dir, model=model)
