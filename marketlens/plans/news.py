@@ -198,3 +198,18 @@ def news_sentiment_pretrained(spark: SparkSession, tables_dir: str, model_path:
     model = BatchModel(f"news:{model_path}", onnx_sequence_classifier(model_path, tokenizer_path, max_length),
                        batch_size)
     return news_sentiment(spark, tables_dir, model=model)
+
+
+def archive_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of each crawl's date range with its archive URL, how often it
+    was fetched and whether a fetch succeeded, so that gaps can be re-crawled."""
+    pages = read_table(spark, tables_dir, "archive_pages")
+    ranges = pages.groupBy("crawl_id").agg(F.min("dt").alias("start"), F.max("dt").alias("end"))
+    days = N.archive_days(ranges).select("crawl_id", "Dt", "url")
+    fetches = (pages.groupBy("crawl_id", F.col("dt").alias("Dt"))
+               .agg(F.count(F.lit(1)).alias("n_fetches"),
+                    F.count_if((F.col("status") == 200) & F.col("body").isNotNull()).alias("_ok")))
+    return (days.join(fetches, ["crawl_id", "Dt"], "left")
+            .select("crawl_id", "Dt", "url",
+                    F.coalesce(F.col("n_fetches"), F.lit(0)).cast("bigint").alias("n_fetches"),
+                    (F.coalesce(F.col("_ok"), F.lit(0)) > 0).alias("fetched_ok")))

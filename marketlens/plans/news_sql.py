@@ -14,3 +14,15 @@ SELECT f.source, f.fetch_id, f.crawl_id, f.target, f.fetched_at, f.status, f.err
 FROM rows f
 WHERE f.status IS NULL OR f.status <> 200 OR f.body IS NULL
 """
+
+ARCHIVE_COVERAGE_SQL = """
+WITH ranges AS (SELECT crawl_id, min(dt) AS s, max(dt) AS e FROM archive_pages GROUP BY crawl_id),
+days AS (SELECT crawl_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS Dt FROM ranges)
+SELECT d.crawl_id, d.Dt,
+       'https://markets-daily.example/archivelist/year-' || year(d.Dt) || ',month-' || month(d.Dt)
+       || ',starttime-' || (39448 + datediff('day', DATE '2008-01-01', d.Dt)) || '.cms' AS url,
+       (SELECT count(*) FROM archive_pages a WHERE a.crawl_id = d.crawl_id AND a.dt = d.Dt) AS n_fetches,
+       EXISTS (SELECT 1 FROM archive_pages a WHERE a.crawl_id = d.crawl_id AND a.dt = d.Dt
+               AND a.status = 200 AND a.body IS NOT NULL) AS fetched_ok
+FROM days d
+"""

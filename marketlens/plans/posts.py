@@ -347,3 +347,22 @@ def post_sentiment_pretrained(spark: SparkSession, tables_dir: str, model_path:
     model = BatchModel(f"post:{model_path}", onnx_sequence_classifier(model_path, tokenizer_path, max_length),
                        batch_size)
     return post_sentiment(spark, tables_dir, model=model)
+
+
+def daily_sentiment(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
+    """Posts, likes and retweets per creation day and polarity, counting each
+    post once with its latest stored counts (the highest stored id).
+
+    Rows of one post are combined by a partial max_by before the shuffle, so a
+    post stored many times moves once per task.
+    """
+    raw = _raw(spark, tables_dir)
+    latest = (raw.groupBy("tweet_id")
+              .agg(F.max_by(F.struct(*[c for c in P.STORED_COLUMNS if c != "tweet_id"]), F.col("id")).alias("_l"))
+              .select("tweet_id", "_l.*"))
+    labels = _labels(spark, tables_dir)
+    scored = label_posts(latest, model or StandInModel(), labels)
+    return (scored.groupBy(F.to_date("created_at").alias("day"), "polarity")
+            .agg(F.count(F.lit(1)).alias("n_posts"),
+                 F.sum(F.col("like_cnt").cast("bigint")).alias("likes"),
+                 F.sum(F.col("retweet_cnt").cast("bigint")).alias("retweets")))

@@ -316,3 +316,13 @@ SELECT request_id, page_no, pos, CAST(tweet_id AS BIGINT) AS tweet_id, created_a
        top AS polarity, retweet_cnt, like_cnt, username, verified
 FROM labelled
 """
+
+DAILY_SENTIMENT_SQL = "WITH " + _labels("post-sentiment-base") + f"""
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY id DESC) AS k
+                          FROM raw_posts) WHERE k = 1),
+src AS (SELECT *, {_mask('tweet')} AS t FROM latest),
+""" + _STANDIN.strip() + """
+SELECT CAST(created_at AS DATE) AS day, top AS polarity, count(*) AS n_posts,
+       sum(CAST(like_cnt AS BIGINT)) AS likes, sum(CAST(retweet_cnt AS BIGINT)) AS retweets
+FROM labelled GROUP BY ALL
+"""

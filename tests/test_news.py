@@ -185,3 +185,10 @@ def test_stage_counts_cover_all_stages(spark, sf001):
     assert got["corpus"] == Q.news_corpus(spark, sf001).count()
     assert got["links"] == Q.archive_links(spark, sf001).count()
     assert got["posts"] == posts_flatten(spark, sf001).count()
+
+
+@pytest.mark.parametrize("folder,duck", [("sf001", "duck001"), ("odd", "duck_odd")])
+def test_archive_coverage_sql(spark, request, folder, duck):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(Q.archive_coverage(spark, tables), request.getfixturevalue(duck),
+                     S.ARCHIVE_COVERAGE_SQL)
