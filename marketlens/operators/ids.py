@@ -51,19 +51,33 @@ def exclusive_prefix_sum(df: DataFrame, order: list[Column], size: Column | None
 
 def with_rank(df: DataFrame, order: list[Column], out: str = "rank",
               n_blocks: int | None = None) -> DataFrame:
-    """Add a 1-based rank in ``order`` (a unique key), consecutive over all rows."""
-    ranked = exclusive_prefix_sum(df, order, None, "_offset", n_blocks)
-    return ranked.withColumn(out, F.col("_offset") + F.lit(1).cast("long")).drop("_offset")
-
-
-def max_id(stored: DataFrame, col: str = "id") -> Column:
-    """Scalar subquery-free maximum id of a table as a one-row DataFrame column."""
-    return F.coalesce(F.max(col), F.lit(0).cast("long"))
+    """Add a 1-based rank in ``order`` (a unique key), consecutive over all rows.
+
+    One range shuffle: inside each sorted range partition the row's position
+    is monotonically_increasing_id() minus the partition's offset, so no
+    window and no second shuffle is needed. The positions are checkpointed,
+    then each block adds the count of all earlier blocks (one row per block,
+    broadcast). The result keeps the range partitioning and sort order.
+    """
+    work_dir(df.sparkSession)  # makes sure a checkpoint folder is set
+    block = F.spark_partition_id()
+    ranged = (df.repartitionByRange(_blocks(df, n_blocks), *order).sortWithinPartitions(*order)
+              .withColumn("_block", block)
+              .withColumn("_local", F.monotonically_increasing_id()
+                          - F.shiftleft(F.col("_block").cast("long"), 33)))
+    ranged = ranged.checkpoint(eager=True)
+    totals = ranged.groupBy("_block").agg(F.count(F.lit(1)).alias("_total"))
+    start_w = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_block", F.coalesce(F.sum("_total").over(start_w),
+                                                F.lit(0).cast("long")).alias("_start"))
+    return (ranged.join(F.broadcast(starts), "_block")
+            .withColumn(out, F.col("_start") + F.col("_local") + F.lit(1).cast("long"))
+            .drop("_block", "_local", "_start"))
 
 
 def stored_max_id(stored: DataFrame, col: str = "id") -> int:
     """Largest stored id, 0 for an empty table (one aggregate row to the driver)."""
-    return stored.agg(max_id(stored, col).alias("m")).collect()[0]["m"]
+    return stored.agg(F.coalesce(F.max(col), F.lit(0).cast("long")).alias("m")).collect()[0]["m"]
 
 
 def page_offsets(pages: DataFrame, n_blocks: int | None = None) -> DataFrame:
@@ -77,6 +91,12 @@ def page_offsets(pages: DataFrame, n_blocks: int | None = None) -> DataFrame:
                                 F.col("_n"), "page_offset", n_blocks).drop("_n")
 
 
+def with_page_offsets(pages: DataFrame, n_blocks: int | None = None) -> DataFrame:
+    """Usable pages with ``page_offset``, joined on the page key so that the
+    pages (already partitioned by it) are not shuffled again."""
+    return pages.join(page_offsets(pages, n_blocks), ["request_id", "page_no"], "inner")
+
+
 def arrival_ids(posts: DataFrame, pages: DataFrame, base: int,
                 n_blocks: int | None = None) -> DataFrame:
     """Add ``id`` = base + the post's 1-based rank in (request_id, page_no, pos)

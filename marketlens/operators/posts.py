@@ -22,14 +22,16 @@ SEARCH_PHRASE = "S&P500"
 RETWEET_TYPE = "retweeted"
 
 
-def flatten_posts(pages: DataFrame, keep_text_time: bool = False) -> DataFrame:
+def flatten_posts(pages: DataFrame, keep_text_time: bool = False,
+                  extra: list[str] | None = None) -> DataFrame:
     """One row per data[] element of each usable page (see sources.search).
 
     pos is the 0-based position in data[]; ids stay text; created_at is cut to
     whole seconds of UTC wall clock; counts are lifted out of public_metrics;
     is_retweet marks posts that reference a retweeted post.
     """
-    exploded = pages.select("request_id", "page_no",
+    extra = extra or []
+    exploded = pages.select("request_id", "page_no", *extra,
                             F.posexplode("doc.data").alias("pos", "p"))
     retweet = F.coalesce(
         F.exists("p.referenced_tweets", lambda r: r["type"] == F.lit(RETWEET_TYPE)),
@@ -47,7 +49,7 @@ def flatten_posts(pages: DataFrame, keep_text_time: bool = False) -> DataFrame:
     ]
     if keep_text_time:
         cols.append(F.col("p.created_at").alias("created_at_text"))
-    return exploded.select(*cols)
+    return exploded.select(*cols, *extra)
 
 
 def flatten_authors(pages: DataFrame) -> DataFrame:
@@ -98,10 +100,10 @@ def posts_with_authors(pages: DataFrame) -> DataFrame:
     return attach_authors(posts, dedup_authors(flatten_authors(pages)))
 
 
-def as_stored(posts_with_authors_df: DataFrame) -> DataFrame:
+def as_stored(posts_with_authors_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Landed posts in the stored-posts columns (without id), tweet_id as bigint."""
     return posts_with_authors_df.select(
-        *ARRIVAL,
+        *ARRIVAL, *(keep or []),
         F.col("tweet_id").try_cast("bigint").alias("tweet_id"),
         "created_at", "tweet", "lang", "retweet_cnt", "like_cnt", "username", "verified")
 

@@ -12,7 +12,7 @@ from marketlens.functions.text import WHITESPACE, mask_text
 from marketlens.functions.times import search_start_text, utc_seconds
 from marketlens.functions.urls import search_url
 from marketlens.operators import posts as P
-from marketlens.operators.ids import arrival_ids, stored_max_id, with_rank
+from marketlens.operators.ids import stored_max_id, with_page_offsets, with_rank
 from marketlens.operators.scoring import (POST_MODEL, StandInModel, label_posts,
                                           model_labels, with_scores)
 from marketlens.sources.search import decode_responses, usable_pages
@@ -148,13 +148,18 @@ def search_resume_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids for newly landed posts that continue the stored ids in arrival order."""
-    pages = _pages(spark, tables_dir)
+    """Ids for newly landed posts that continue the stored ids in arrival order.
+
+    Each usable page gets the number of posts on all earlier pages (a prefix
+    sum over pages, see operators.ids); a post's id is the stored maximum +
+    that offset + its position + 1.
+    """
     base = stored_max_id(_raw(spark, tables_dir))
-    posts = pages.select("request_id", "page_no",
-                         F.posexplode("doc.data").alias("pos", "_p")).drop("_p")
-    return arrival_ids(posts.withColumn("pos", F.col("pos").cast("int")), pages, base) \
-        .select("request_id", "page_no", "pos", "id")
+    paged = with_page_offsets(_pages(spark, tables_dir))
+    posts = paged.select("request_id", "page_no", "page_offset",
+                         F.posexplode("doc.data").alias("pos", "_p"))
+    return posts.select("request_id", "page_no", F.col("pos").cast("int").alias("pos"),
+                        (F.lit(base).cast("long") + F.col("page_offset") + F.col("pos") + 1).alias("id"))
 
 
 # ---- stored posts ----------------------------------------------------------
@@ -188,14 +193,15 @@ def engagement_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sort_by_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stored posts by likes descending, ties in arrival (id) order, ranked.
 
-    The rank comes from a range-partitioned prefix count over (likes, id) only;
-    the rows are then joined back and sorted.
+    One range shuffle on (likes, id) ranks the rows (see operators.ids), and
+    the rows come out laid out in rank order: ordered range partitions, each
+    sorted. A second global sort would shuffle everything again, so none is
+    added; ``rank`` is the order. A hot like count is split across
+    partitions by id.
     """
-    raw = _raw(spark, tables_dir)
-    ranks = with_rank(raw.select("id", "like_cnt"),
-                      [F.col("like_cnt").desc_nulls_last(), F.col("id").asc()], "rank")
-    return (raw.join(ranks.select("id", "rank"), "id")
-            .select("rank", *P.STORED_COLUMNS).orderBy("rank"))
+    order = [F.col("like_cnt").desc_nulls_last(), F.col("id").asc()]
+    ranked = with_rank(_raw(spark, tables_dir), order, "rank")
+    return ranked.select("rank", *P.STORED_COLUMNS)
 
 
 def first_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -214,7 +220,7 @@ def post_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = (lookups.select(wanted.alias("t"))
            .where(F.col("t").rlike(r"^(0|[1-9][0-9]*)$"))
            .select(F.col("t").try_cast("bigint").alias("tweet_id"))
-           .where(F.col("tweet_id").isNotNull()))
+           .where(F.col("tweet_id").isNotNull()).distinct())
     return _raw(spark, tables_dir).join(ids, "tweet_id", "left_semi").select(*P.STORED_COLUMNS)
 
 

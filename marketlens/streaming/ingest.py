@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import posts as P
-from marketlens.operators.ids import exclusive_prefix_sum, stored_max_id
+from marketlens.operators.ids import stored_max_id, with_rank
 from marketlens.schemas import RAW_POSTS, SEARCH_RESPONSES
 from marketlens.sources.search import PAGE_KEY, is_usable, parse_body
 
@@ -105,8 +105,8 @@ def _release(state: IngestState, batch: int, base: int, close_all: bool) -> None
     authors = P.dedup_authors(P.flatten_authors(request_pages))
     posts = P.as_stored(P.attach_authors(P.flatten_posts(ready), authors))
     offset = released.agg(F.coalesce(F.sum("n_posts"), F.lit(0)).alias("n")).collect()[0]["n"]
-    ranked = exclusive_prefix_sum(posts, [F.col(c) for c in P.ARRIVAL], None, "_offset")
-    rows = ranked.withColumn("id", F.lit(base + offset).cast("long") + F.col("_offset") + 1)
+    ranked = with_rank(posts, [F.col(c) for c in P.ARRIVAL], "_rank")
+    rows = ranked.withColumn("id", F.lit(base + offset).cast("long") + F.col("_rank"))
     state.write("output", rows.select(*[f.name for f in RAW_POSTS.fields]), batch)
     state.write("released", ready.select(*PAGE_KEY, F.coalesce(F.size("doc.data"), F.lit(0))
                                          .cast("long").alias("n_posts")), batch)
