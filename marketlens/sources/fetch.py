@@ -21,7 +21,7 @@ import urllib.error
 import urllib.request
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,8 +175,17 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
     frontier = requests.select("request_id", F.lit(1).alias("page_no"), F.lit(1).alias("attempt"),
                                F.lit(None).cast("string").alias("token"))
     schema = landed_search_schema()
+    token = parse_body(F.col("body")).getField("meta").getField("next_token")
+    usable = F.coalesce(is_usable(F.col("status"), F.col("body")), F.lit(False))
+    retry_cond = (~usable & (F.col("attempt") < max_attempts)
+                  & ((F.col("status").isin(*RETRY_STATUSES))
+                     | (F.col("status").isNull() & (F.col("error") != F.lit("not landed")))
+                     | (F.col("status") == 200)))
+    # The size of the next frontier is counted while a round is written, so
+    # each round is a single job.
+    remaining = None
     for rnd in range(max_rounds):
-        if frontier.isEmpty():
+        if remaining == 0 or (remaining is None and frontier.isEmpty()):
             break
         asks = frontier.join(req, "request_id").select(
             "request_id", "page_no", "attempt", "token",
@@ -184,18 +193,15 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
         got = transport.fetch(asks).select(
             "request_id", "page_no", "attempt", "fetched_at", "status",
             F.col("body").cast("string").alias("body"), "error", "token")
+        size = Observation(f"next_frontier_{rnd}")
+        got = got.observe(size, F.count_if((usable & token.isNotNull()) | retry_cond).alias("n"))
         round_dir = f"{landing_dir.rstrip('/')}/round={rnd}"
         got.write.mode("errorifexists").parquet(round_dir)
+        remaining = size.get.get("n", 0)
         landed = spark.read.parquet(round_dir)
-        token = parse_body(F.col("body")).getField("meta").getField("next_token")
-        usable = F.coalesce(is_usable(F.col("status"), F.col("body")), F.lit(False))
         advance = (landed.where(usable).withColumn("_next", token).where(F.col("_next").isNotNull())
                    .select("request_id", (F.col("page_no") + 1).alias("page_no"),
                            F.lit(1).alias("attempt"), F.col("_next").alias("token")))
-        retry_cond = (~usable & (F.col("attempt") < max_attempts)
-                      & ((F.col("status").isin(*RETRY_STATUSES))
-                         | (F.col("status").isNull() & (F.col("error") != F.lit("not landed")))
-                         | (F.col("status") == 200)))
         retry = (landed.where(retry_cond)
                  .select("request_id", "page_no", (F.col("attempt") + 1).alias("attempt"), "token"))
         # The frontier is read from this round's landed files, so its lineage
