@@ -95,14 +95,3 @@ def with_page_offsets(pages: DataFrame, n_blocks: int | None = None) -> DataFram
     """Usable pages with ``page_offset``, joined on the page key so that the
     pages (already partitioned by it) are not shuffled again."""
     return pages.join(page_offsets(pages, n_blocks), ["request_id", "page_no"], "inner")
-
-
-def arrival_ids(posts: DataFrame, pages: DataFrame, base: int,
-                n_blocks: int | None = None) -> DataFrame:
-    """Add ``id`` = base + the post's 1-based rank in (request_id, page_no, pos)
-    order: base + posts on earlier pages + pos + 1 (pos runs 0.. within a page)."""
-    offsets = page_offsets(pages, n_blocks)
-    return (posts.join(offsets, ["request_id", "page_no"], "inner")
-            .withColumn("id", F.lit(base).cast("long") + F.col("page_offset")
-                        + F.col("pos").cast("long") + F.lit(1).cast("long"))
-            .drop("page_offset"))

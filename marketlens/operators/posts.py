@@ -159,7 +159,3 @@ def engagement_tiers(posts: DataFrame, a_likes: int = 10, b_likes: int = 100) ->
 def project_scored(posts: DataFrame) -> DataFrame:
     """Stored posts in the scored table's column order, without id and lang."""
     return posts.select(*SCORED_ORDER)
-
-
-def retweet_filter(posts: DataFrame) -> DataFrame:
-    return posts.where(~F.col("is_retweet"))
