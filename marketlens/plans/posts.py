@@ -372,3 +372,24 @@ def daily_sentiment(spark: SparkSession, tables_dir: str, model=None) -> DataFra
             .agg(F.count(F.lit(1)).alias("n_posts"),
                  F.sum(F.col("like_cnt").cast("bigint")).alias("likes"),
                  F.sum(F.col("retweet_cnt").cast("bigint")).alias("retweets")))
+
+
+def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author and creation day: posts, likes and retweets, each post once
+    with its latest stored row (highest id), and the author's verified flag
+    on that day's latest post. Posts without an author are grouped under a
+    null username.
+
+    Both aggregations combine rows before the shuffle, so an account that
+    wrote a large share of all posts sends one partial row per task and day.
+    """
+    raw = _raw(spark, tables_dir)
+    latest = (raw.groupBy("tweet_id")
+              .agg(F.max_by(F.struct("id", "created_at", "username", "verified", "like_cnt",
+                                     "retweet_cnt"), F.col("id")).alias("_l"))
+              .select("tweet_id", "_l.*"))
+    return (latest.groupBy("username", F.to_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_posts"),
+                 F.sum(F.col("like_cnt").cast("bigint")).alias("likes"),
+                 F.sum(F.col("retweet_cnt").cast("bigint")).alias("retweets"),
+                 F.max_by("verified", "id").alias("verified")))

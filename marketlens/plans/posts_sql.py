@@ -326,3 +326,15 @@ SELECT CAST(created_at AS DATE) AS day, top AS polarity, count(*) AS n_posts,
        sum(CAST(like_cnt AS BIGINT)) AS likes, sum(CAST(retweet_cnt AS BIGINT)) AS retweets
 FROM labelled GROUP BY ALL
 """
+
+AUTHOR_ACTIVITY_SQL = """
+WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY id DESC) AS k
+                               FROM raw_posts) WHERE k = 1),
+daily AS (SELECT *, CAST(created_at AS DATE) AS day,
+                 row_number() OVER (PARTITION BY username, CAST(created_at AS DATE) ORDER BY id DESC) AS d
+          FROM latest)
+SELECT username, day, count(*) AS n_posts,
+       sum(CAST(like_cnt AS BIGINT)) AS likes, sum(CAST(retweet_cnt AS BIGINT)) AS retweets,
+       max(CASE WHEN d = 1 THEN CAST(verified AS INTEGER) END) = 1 AS verified
+FROM daily GROUP BY username, day
+"""

@@ -41,6 +41,7 @@ CASES = [
     (Q.post_sentiment_scores, S.POST_SENTIMENT_SCORES_SQL),
     (Q.recent_post_sentiment, S.RECENT_POST_SENTIMENT_SQL),
     (Q.daily_sentiment, S.DAILY_SENTIMENT_SQL),
+    (Q.author_activity, S.AUTHOR_ACTIVITY_SQL),
 ]
 
 
