@@ -17,22 +17,23 @@ MENTION_MASK = "@user"
 LINK_MASK = "http"
 
 
+# A token is a maximal run of characters other than U+0020; it starts at the
+# beginning of the text or right after a space.
+_TOKEN_START = "(?<![^ ])"
+
+
 def mask_text(text: Column) -> Column:
     """Mask mentions and links before scoring.
 
     Splits on U+0020 only, so tabs, newlines and no-break spaces stay inside
     tokens and doubled spaces give empty tokens. A token that starts with '@'
     and is longer than one character becomes '@user'; otherwise one that starts
-    with 'http' (case-sensitive) becomes 'http'. Null stays null.
+    with 'http' (case-sensitive) becomes 'http'. Null stays null. Written as
+    two regular-expression replacements over whole tokens, which stay in
+    generated code, rather than a split and a lambda over the tokens.
     """
-    tokens = F.split(text, " ", -1)
-    masked = F.transform(
-        tokens,
-        lambda t: F.when(t.startswith("@") & (F.length(t) > 1), F.lit(MENTION_MASK))
-        .when(t.startswith("http"), F.lit(LINK_MASK))
-        .otherwise(t),
-    )
-    return F.array_join(masked, " ")
+    mentions = F.regexp_replace(text, _TOKEN_START + "@[^ ]+", MENTION_MASK)
+    return F.regexp_replace(mentions, _TOKEN_START + "http[^ ]*", LINK_MASK)
 
 
 def strip_whitespace(text: Column) -> Column:
