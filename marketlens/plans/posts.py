@@ -15,7 +15,7 @@ from marketlens.operators import posts as P
 from marketlens.operators.ids import stored_max_id, with_page_offsets, with_rank
 from marketlens.operators.scoring import (POST_MODEL, StandInModel, label_posts,
                                           model_labels, with_scores)
-from marketlens.sources.search import decode_responses, usable_pages
+from marketlens.sources.search import decode_responses, resume_points, usable_pages
 from marketlens.sources.tables import read_table
 
 RUN_TIME = "2024-05-31 12:00:00"
@@ -110,41 +110,9 @@ def search_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_resume_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each request's cursor chain got, and where fetching resumes.
-
-    The chain runs from page 1 while pages are usable and carry a cursor. Its
-    length is min(first missing page - 1, first page without a cursor); both
-    are aggregates, and the first missing page comes from an anti-join of each
-    page with its successor, so no request is sorted in one task.
-    """
-    req = read_table(spark, tables_dir, "search_requests").select("request_id")
-    pages = _pages(spark, tables_dir).select(
-        "request_id", "page_no", F.col("doc.meta.next_token").alias("token"))
-    succ = pages.select("request_id", (F.col("page_no") - 1).alias("page_no"))
-    gaps = (pages.where(F.col("page_no") >= 1)
-            .join(succ, ["request_id", "page_no"], "left_anti")
-            .select("request_id", (F.col("page_no") + 1).alias("missing")))
-    has_first = pages.where(F.col("page_no") == 1).select("request_id", F.lit(True).alias("has_first"))
-    first_gap = gaps.groupBy("request_id").agg(F.min("missing").alias("missing"))
-    first_end = (pages.where(F.col("token").isNull() & (F.col("page_no") >= 1))
-                 .groupBy("request_id").agg(F.min("page_no").alias("end_page")))
-    chains = (req.join(has_first, "request_id", "left")
-              .join(first_gap, "request_id", "left")
-              .join(first_end, "request_id", "left"))
-    last_ok = F.col("missing") - 1
-    pages_ok = F.when(~F.coalesce(F.col("has_first"), F.lit(False)), F.lit(0)).otherwise(
-        F.when(F.col("end_page").isNotNull() & (F.col("end_page") <= last_ok), F.col("end_page"))
-        .otherwise(last_ok))
-    complete = (F.coalesce(F.col("has_first"), F.lit(False)) & F.col("end_page").isNotNull()
-                & (F.col("end_page") <= last_ok))
-    chains = chains.select("request_id", pages_ok.cast("int").alias("pages_ok"),
-                           F.coalesce(complete, F.lit(False)).alias("complete"))
-    tokens = pages.select("request_id", F.col("page_no").alias("pages_ok"), F.col("token").alias("_tok"))
-    out = chains.join(tokens, ["request_id", "pages_ok"], "left")
-    return out.select(
-        "request_id", "pages_ok", "complete",
-        F.when(~F.col("complete"), F.col("pages_ok") + 1).cast("int").alias("next_page"),
-        F.when(~F.col("complete"), F.col("_tok")).alias("next_token"))
+    """How far each request's cursor chain got, and where fetching resumes."""
+    return resume_points(read_table(spark, tables_dir, "search_requests"),
+                         read_table(spark, tables_dir, "search_responses"))
 
 
 def surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,10 +24,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from marketlens.functions.times import search_start_text
 from marketlens.functions.urls import search_url
-from marketlens.sources.search import is_usable, parse_body
+from marketlens.sources.search import is_usable, parse_body, resume_points
 
 RESPONSE_FIELDS = [
     T.StructField("fetched_at", T.TimestampNTZType()),
@@ -172,9 +173,23 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
     """
     req = requests.select("request_id", "query", "page_size",
                           search_start_text(F.col("run_ts")).alias("start"))
-    frontier = requests.select("request_id", F.lit(1).alias("page_no"), F.lit(1).alias("attempt"),
-                               F.lit(None).cast("string").alias("token"))
     schema = landed_search_schema()
+    first_round = 0
+    try:
+        earlier = spark.read.schema(schema).parquet(landing_dir)
+        first_round = (earlier.agg(F.max("round")).first()[0] or -1) + 1
+    except AnalysisException:
+        earlier = None
+    if earlier is None or first_round == 0:
+        frontier = requests.select("request_id", F.lit(1).alias("page_no"), F.lit(1).alias("attempt"),
+                                   F.lit(None).cast("string").alias("token"))
+    else:
+        # Resume a stopped run: every chain that has not ended continues
+        # after its last usable page.
+        points = resume_points(requests, earlier)
+        frontier = points.where(~F.col("complete")).select(
+            "request_id", F.col("next_page").alias("page_no"), F.lit(1).alias("attempt"),
+            F.col("next_token").alias("token"))
     token = parse_body(F.col("body")).getField("meta").getField("next_token")
     usable = F.coalesce(is_usable(F.col("status"), F.col("body")), F.lit(False))
     retry_cond = (~usable & (F.col("attempt") < max_attempts)
@@ -184,7 +199,7 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
     # The size of the next frontier is counted while a round is written, so
     # each round is a single job.
     remaining = None
-    for rnd in range(max_rounds):
+    for rnd in range(first_round, first_round + max_rounds):
         if remaining == 0 or (remaining is None and frontier.isEmpty()):
             break
         asks = frontier.join(req, "request_id").select(

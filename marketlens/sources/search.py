@@ -85,3 +85,41 @@ def quarantined_pages(responses: DataFrame) -> DataFrame:
                     F.col("_last.fetched_at").alias("fetched_at"),
                     F.col("_last.status").alias("status"),
                     F.col("_last.body").alias("body")))
+
+
+def resume_points(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per request: pages_ok (length of the usable cursor chain from page 1),
+    complete (its last page has no cursor), and when not complete the page
+    and cursor to fetch next.
+
+    The chain length is min(first missing page - 1, first page without a
+    cursor); both are aggregates, and the first missing page comes from an
+    anti-join of each page with its successor, so no request is sorted in
+    one task however long its chain.
+    """
+    req = requests.select("request_id")
+    pages = usable_pages(responses).select(
+        "request_id", "page_no", F.col("doc.meta.next_token").alias("token"))
+    succ = pages.select("request_id", (F.col("page_no") - 1).alias("page_no"))
+    gaps = (pages.where(F.col("page_no") >= 1)
+            .join(succ, ["request_id", "page_no"], "left_anti")
+            .select("request_id", (F.col("page_no") + 1).alias("missing")))
+    has_first = pages.where(F.col("page_no") == 1).select("request_id", F.lit(True).alias("has_first"))
+    first_gap = gaps.groupBy("request_id").agg(F.min("missing").alias("missing"))
+    first_end = (pages.where(F.col("token").isNull() & (F.col("page_no") >= 1))
+                 .groupBy("request_id").agg(F.min("page_no").alias("end_page")))
+    chains = (req.join(has_first, "request_id", "left")
+              .join(first_gap, "request_id", "left")
+              .join(first_end, "request_id", "left"))
+    started = F.coalesce(F.col("has_first"), F.lit(False))
+    last_ok = F.col("missing") - 1
+    ends_inside = F.col("end_page").isNotNull() & (F.col("end_page") <= last_ok)
+    pages_ok = F.when(~started, F.lit(0)).otherwise(F.when(ends_inside, F.col("end_page")).otherwise(last_ok))
+    chains = chains.select("request_id", pages_ok.cast("int").alias("pages_ok"),
+                           F.coalesce(started & ends_inside, F.lit(False)).alias("complete"))
+    tokens = pages.select("request_id", F.col("page_no").alias("pages_ok"), F.col("token").alias("_tok"))
+    out = chains.join(tokens, ["request_id", "pages_ok"], "left")
+    return out.select(
+        "request_id", "pages_ok", "complete",
+        F.when(~F.col("complete"), F.col("pages_ok") + 1).cast("int").alias("next_page"),
+        F.when(~F.col("complete"), F.col("_tok")).alias("next_token"))

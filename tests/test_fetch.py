@@ -60,3 +60,16 @@ def test_replayed_crawl_relands_every_fetch(spark, sf001):
     articles = got.where(F.col("kind") == "article").select("crawl_id", "url").distinct()
     assert articles.exceptAll(links).count() == 0 and links.exceptAll(articles).count() == 0
     assert got.where(F.col("status").isNull() & F.col("error").isNull()).count() == 0
+
+
+def test_stopped_search_resumes_where_it_stopped(spark, sf0001, tmp_path):
+    from marketlens.sources.fetch import ReplayTransport, fetch_search_pages
+    requests = spark.read.parquet(f"{sf0001}/search_requests.parquet")
+    responses = spark.read.parquet(f"{sf0001}/search_responses.parquet")
+    transport = ReplayTransport(responses, ["request_id", "page_no"], attempts=True)
+    landing = str(tmp_path / "landing")
+    fetch_search_pages(spark, requests, transport, landing, max_rounds=3)
+    resumed = fetch_search_pages(spark, requests, transport, landing)
+    whole = FQ.search_pages(spark, sf0001)
+    assert sorted(usable_pages(resumed).select("request_id", "page_no", "body").collect()) == \
+        sorted(usable_pages(whole).select("request_id", "page_no", "body").collect())
