@@ -28,7 +28,8 @@ QUERIES = {
         "page_anchors", "market_link_filter", "absolute_links", "archive_links", "article_blocks",
         "nonblank_blocks", "nonempty_articles", "article_columns", "clean_articles", "raw_articles",
         "build_news_corpus", "news_sentiment", "crawl_failures", "corpus_csv_write",
-        "corpus_csv_scan", "corpus_csv_recompress", "archive_coverage")},
+        "corpus_csv_scan", "corpus_csv_recompress", "archive_coverage", "archive_calendar",
+        "archive_urls")},
     "synopsis_clean": news.synopsis_clean_query,
     "body_normalize": news.body_normalize_query,
     "body_fallback": news.body_fallback_query,

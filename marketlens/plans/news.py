@@ -213,3 +213,21 @@ def archive_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("crawl_id", "Dt", "url",
                     F.coalesce(F.col("n_fetches"), F.lit(0)).cast("bigint").alias("n_fetches"),
                     (F.coalesce(F.col("_ok"), F.lit(0)) > 0).alias("fetched_ok")))
+
+
+def archive_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of each crawl's date range (first to last archive day it
+    fetched) with the day's archive list URL, both ends included."""
+    pages = read_table(spark, tables_dir, "archive_pages")
+    ranges = pages.groupBy("crawl_id").agg(F.min("dt").alias("start"), F.max("dt").alias("end"))
+    return N.archive_days(ranges).select("crawl_id", "Dt", "url")
+
+
+def archive_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive list URL of the day of every archive fetch, with the day's
+    serial number (39448 for 2008-01-01, one more per day)."""
+    from marketlens.functions.urls import archive_serial, archive_url
+
+    pages = read_table(spark, tables_dir, "archive_pages")
+    return pages.select("fetch_id", "dt", archive_serial(F.col("dt")).alias("serial"),
+                        archive_url(F.col("dt")).alias("url"))

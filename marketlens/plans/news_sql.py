@@ -26,3 +26,19 @@ SELECT d.crawl_id, d.Dt,
                AND a.status = 200 AND a.body IS NOT NULL) AS fetched_ok
 FROM days d
 """
+
+ARCHIVE_CALENDAR_SQL = """
+WITH ranges AS (SELECT crawl_id, min(dt) AS s, max(dt) AS e FROM archive_pages GROUP BY crawl_id),
+days AS (SELECT crawl_id, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS Dt FROM ranges)
+SELECT crawl_id, Dt,
+       'https://markets-daily.example/archivelist/year-' || year(Dt) || ',month-' || month(Dt)
+       || ',starttime-' || (39448 + datediff('day', DATE '2008-01-01', Dt)) || '.cms' AS url
+FROM days
+"""
+
+ARCHIVE_URLS_SQL = """
+SELECT fetch_id, dt, CAST(39448 + datediff('day', DATE '2008-01-01', dt) AS INTEGER) AS serial,
+       'https://markets-daily.example/archivelist/year-' || year(dt) || ',month-' || month(dt)
+       || ',starttime-' || (39448 + datediff('day', DATE '2008-01-01', dt)) || '.cms' AS url
+FROM archive_pages
+"""

@@ -192,3 +192,12 @@ def test_archive_coverage_sql(spark, request, folder, duck):
     tables = request.getfixturevalue(folder)
     assert_same_rows(Q.archive_coverage(spark, tables), request.getfixturevalue(duck),
                      S.ARCHIVE_COVERAGE_SQL)
+
+
+@pytest.mark.parametrize("query,sql", [(Q.archive_calendar, S.ARCHIVE_CALENDAR_SQL),
+                                       (Q.archive_urls, S.ARCHIVE_URLS_SQL)],
+                         ids=["archive_calendar", "archive_urls"])
+@pytest.mark.parametrize("folder,duck", [("sf001", "duck001"), ("odd", "duck_odd")])
+def test_archive_calendar_and_urls_sql(spark, request, folder, duck, query, sql):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, tables), request.getfixturevalue(duck), sql)
