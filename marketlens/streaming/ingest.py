@@ -7,8 +7,8 @@ only once its request has ended: a usable page without a cursor, or a 401
 response, closes it; ``flush`` releases what is left when the landing is done.
 
 State lives in Parquet tables under ``state_dir``, each partitioned by the
-micro-batch id: the usable pages taken, closed requests, released pages and
-rejected rows. Micro-batch N reads only partitions below N and overwrites its
+micro-batch id: the usable pages taken, their author listings, closed
+requests, released pages and rejected rows. Micro-batch N reads only partitions below N and overwrites its
 own partition (dynamic partition overwrite), so a re-run batch after a crash
 writes the same rows again instead of adding them. The stream's checkpoint
 gives every batch the same input files on a re-run.
@@ -36,6 +36,11 @@ CLOSED = T.StructType([T.StructField("request_id", T.LongType()), T.StructField(
 RELEASED = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
     T.StructField("n_posts", T.LongType()), T.StructField(BATCH, T.LongType())])
+AUTHORS = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
+    T.StructField("pos", T.IntegerType()), T.StructField("auth_id", T.StringType()),
+    T.StructField("username", T.StringType()), T.StructField("verified", T.BooleanType()),
+    T.StructField(BATCH, T.LongType())])
 REJECTED = T.StructType([f for f in SEARCH_RESPONSES.fields] + [T.StructField(BATCH, T.LongType())])
 OUTPUT = T.StructType([f for f in RAW_POSTS.fields] + [T.StructField(BATCH, T.LongType())])
 BASE = T.StructType([T.StructField("base_id", T.LongType())])
@@ -90,19 +95,31 @@ class IngestState:
 
 
 def _release(state: IngestState, batch: int, base: int, close_all: bool) -> None:
-    """Release the posts of taken pages whose request has ended."""
-    pages = state.read("pages", PAGES, below=batch + 1)
+    """Release the posts of taken pages whose request has ended.
+
+    Only narrow state is scanned whole: page keys, released keys and author
+    listings. Page bodies are read only from batch partitions at or above the
+    oldest batch that still holds an unreleased page, so released history is
+    skipped by partition pruning.
+    """
+    keys = state.read("pages", PAGES, below=batch + 1).select(*PAGE_KEY, BATCH)
     released = state.read("released", RELEASED, below=batch)
-    open_pages = pages.join(released.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+    waiting = keys.join(released.select(*PAGE_KEY), PAGE_KEY, "left_anti")
     if not close_all:
         closed = state.read("closed", CLOSED, below=batch + 1).select("request_id").distinct()
-        open_pages = open_pages.join(closed, "request_id", "left_semi")
+        waiting = waiting.join(closed, "request_id", "left_semi")
+    oldest = waiting.agg(F.min(BATCH).alias("b")).first()["b"]
     doc = parse_body(F.col("body"))
-    ready = open_pages.select(*PAGE_KEY, "fetched_at", doc.alias("doc"))
-    requests = ready.select("request_id").distinct()
-    request_pages = (pages.join(requests, "request_id", "left_semi")
-                     .select(*PAGE_KEY, "fetched_at", doc.alias("doc")))
-    authors = P.dedup_authors(P.flatten_authors(request_pages))
+    if oldest is None:
+        ready = state.spark.createDataFrame([], PAGES).select(*PAGE_KEY, "fetched_at", doc.alias("doc"))
+    else:
+        ready = (state.read("pages", PAGES, below=batch + 1).where(F.col(BATCH) >= F.lit(oldest))
+                 .join(waiting.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+                 .select(*PAGE_KEY, "fetched_at", doc.alias("doc")))
+    requests = waiting.select("request_id").distinct()
+    listings = (state.read("authors", AUTHORS, below=batch + 1)
+                .join(requests, "request_id", "left_semi").drop(BATCH))
+    authors = P.dedup_authors(listings)
     posts = P.as_stored(P.attach_authors(P.flatten_posts(ready), authors))
     offset = released.agg(F.coalesce(F.sum("n_posts"), F.lit(0)).alias("n")).collect()[0]["n"]
     ranked = with_rank(posts, [F.col(c) for c in P.ARRIVAL], "_rank")
@@ -128,6 +145,9 @@ def process_batch(state: IngestState, base: int):
                      .select(*PAGE_KEY, "fetched_at", "body",
                              F.col("_doc.meta.next_token").alias("next_token")))
         state.write("pages", new_pages, n)
+        taken_now = state.read("pages", PAGES).where(F.col(BATCH) == F.lit(n))
+        listings = P.flatten_authors(taken_now.select(*PAGE_KEY, parse_body(F.col("body")).alias("doc")))
+        state.write("authors", listings, n)
         state.write("rejected", landed.where(~F.coalesce(usable, F.lit(False))), n)
         ended = (new_pages.where(F.col("next_token").isNull()).select("request_id")
                  .unionByName(landed.where(F.col("status") == CLOSING_STATUS).select("request_id"))
