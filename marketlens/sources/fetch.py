@@ -92,6 +92,9 @@ class HttpTransport:
             yield pd.concat([pdf.reset_index(drop=True), res], axis=1)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
+        from marketlens.session import ship_package
+
+        ship_package(requests.sparkSession)
         schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
         return requests.repartition(self.partitions).mapInPandas(self._fetch_batches, schema)
 
