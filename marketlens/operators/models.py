@@ -32,6 +32,13 @@ class BatchModel:
         self.batch_size = batch_size
 
     def logits(self, text: Column) -> Column:
+        from pyspark.sql import SparkSession
+
+        from marketlens.session import ship_package
+
+        active = SparkSession.getActiveSession()
+        if active is not None:
+            ship_package(active)
         name, loader, size = self.name, self.loader, self.batch_size
 
         @F.pandas_udf(T.ArrayType(T.DoubleType()))
