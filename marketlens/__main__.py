@@ -29,7 +29,7 @@ QUERIES = {
         "nonblank_blocks", "nonempty_articles", "article_columns", "clean_articles", "raw_articles",
         "build_news_corpus", "news_sentiment", "crawl_failures", "corpus_csv_write",
         "corpus_csv_scan", "corpus_csv_recompress", "archive_coverage", "archive_calendar",
-        "archive_urls")},
+        "archive_urls", "news_sentiment_by_day")},
     "synopsis_clean": news.synopsis_clean_query,
     "body_normalize": news.body_normalize_query,
     "body_fallback": news.body_fallback_query,

@@ -231,3 +231,14 @@ def archive_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "archive_pages")
     return pages.select("fetch_id", "dt", archive_serial(F.col("dt")).alias("serial"),
                         archive_url(F.col("dt")).alias("url"))
+
+
+def news_sentiment_by_day(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
+    """Per archive day and news label: corpus articles and their mean top-class
+    probability (unrounded), the daily news sentiment series."""
+    labels = model_labels(read_table(spark, tables_dir, "model_classes"), NEWS_MODEL)
+    scored = with_scores(news_corpus(spark, tables_dir), "News", model or StandInModel(), labels,
+                         mask=False, wanted=("probs", "label"))
+    return (scored.groupBy("Dt", "label")
+            .agg(F.count(F.lit(1)).alias("n_articles"),
+                 F.avg(F.array_max("probs")).alias("mean_top_prob")))

@@ -201,3 +201,23 @@ def test_archive_coverage_sql(spark, request, folder, duck):
 def test_archive_calendar_and_urls_sql(spark, request, folder, duck, query, sql):
     tables = request.getfixturevalue(folder)
     assert_same_rows(query(spark, tables), request.getfixturevalue(duck), sql)
+
+
+def test_news_sentiment_by_day_matches_python(spark, sf001):
+    import math
+    corpus = Q.news_corpus(spark, sf001).collect()
+    labels = ["positive", "negative", "neutral"]
+    groups = {}
+    for r in corpus:
+        n = len(r.News)
+        logits = [((n * m) % 101) / 25.0 - 2 for m in (7, 11, 13)]
+        top = max(logits)
+        exps = [math.exp(x - top) for x in logits]
+        probs = [e / sum(exps) for e in exps]
+        best = max(range(3), key=lambda i: (probs[i], i))
+        groups.setdefault((r.Dt, labels[best]), []).append(probs[best])
+    got = {(r.Dt, r.label): (r.n_articles, r.mean_top_prob)
+           for r in Q.news_sentiment_by_day(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for k, v in groups.items():
+        assert got[k][0] == len(v) and abs(got[k][1] - sum(v) / len(v)) < 1e-12
