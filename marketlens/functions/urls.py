@@ -19,17 +19,25 @@ def query_encode(query: Column) -> Column:
 
 
 def search_url(query: Column, start_time: Column, page_size: Column,
-               token: Column | None = None, endpoint: str = SEARCH_ENDPOINT) -> Column:
-    """Request URL of one search page; ``token`` is the previous page's cursor."""
-    parts = [F.lit(endpoint + "?query="), query_encode(query),
-             F.lit("&start_time="), start_time,
-             F.lit("&max_results="), page_size.cast("string")]
-    url = F.concat(*parts)
+               token: Column | None = None, endpoint: str = SEARCH_ENDPOINT,
+               with_fields: bool = True) -> Column:
+    """Request URL of one search page; ``token`` is the previous page's cursor.
+    Without ``with_fields`` it is the request part only (see with_cursor)."""
+    url = F.concat(F.lit(endpoint + "?query="), query_encode(query),
+                   F.lit("&start_time="), start_time,
+                   F.lit("&max_results="), page_size.cast("string"))
+    if not with_fields:
+        return url
+    return with_cursor(url, token)
+
+
+def with_cursor(base: Column, token: Column | None) -> Column:
+    """Complete a request URL: the page cursor when there is one, then the
+    fixed field list."""
     if token is not None:
-        url = F.concat(url, F.when(token.isNotNull(),
-                                   F.concat(F.lit("&pagination_token="), token))
-                       .otherwise(F.lit("")))
-    return F.concat(url, F.lit(SEARCH_FIELDS))
+        base = F.concat(base, F.when(token.isNotNull(), F.concat(F.lit("&pagination_token="), token))
+                        .otherwise(F.lit("")))
+    return F.concat(base, F.lit(SEARCH_FIELDS))
 
 
 def absolute_link(href: Column, base: str = NEWS_SITE) -> Column:

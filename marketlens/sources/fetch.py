@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from marketlens.functions.times import search_start_text
-from marketlens.functions.urls import search_url
+from marketlens.functions.urls import search_url, with_cursor
 from marketlens.sources.search import is_usable, parse_body, resume_points
 
 RESPONSE_FIELDS = [
@@ -156,13 +156,13 @@ def landed_search_schema() -> T.StructType:
         T.StructField("attempt", T.IntegerType()), T.StructField("round", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("status", T.IntegerType()),
         T.StructField("body", T.StringType()), T.StructField("error", T.StringType()),
-        T.StructField("token", T.StringType()),
+        T.StructField("token", T.StringType()), T.StructField("base", T.StringType()),
     ])
 
 
 def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
                        landing_dir: str, max_rounds: int = 10000,
-                       max_attempts: int = 5) -> DataFrame:
+                       max_attempts: int = 5, resume: bool = False) -> DataFrame:
     """Follow every request's cursor chain, landing each response.
 
     All chains advance together, one round per page: the frontier is one row
@@ -171,28 +171,33 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
     back from what landed, never recomputed from the fetch. A usable page
     with a cursor moves its chain on; a retryable status, an unusable 200 or
     a failed fetch repeats the page (up to ``max_attempts``); a page without
-    a cursor, a final status or nothing landed ends it. A stopped run resumes
-    from the resume points of what landed.
+    a cursor, a final status or nothing landed ends it. With ``resume`` a
+    stopped run continues from the resume points of what already landed in
+    ``landing_dir``.
     """
-    req = requests.select("request_id", "query", "page_size",
-                          search_start_text(F.col("run_ts")).alias("start"))
+    # Each chain carries the request part of its URL (query, start, page
+    # size), so rounds need no join with the requests table.
+    base = search_url(F.col("query"), search_start_text(F.col("run_ts")), F.col("page_size"),
+                      with_fields=False).alias("base")
     schema = landed_search_schema()
-    first_round = 0
-    try:
-        earlier = spark.read.schema(schema).parquet(landing_dir)
-        first_round = (earlier.agg(F.max("round")).first()[0] or -1) + 1
-    except AnalysisException:
-        earlier = None
+    first_round, earlier = 0, None
+    if resume:
+        try:
+            earlier = spark.read.schema(schema).parquet(landing_dir)
+            first_round = (earlier.agg(F.max("round")).first()[0] or -1) + 1
+        except AnalysisException:
+            earlier = None
     if earlier is None or first_round == 0:
         frontier = requests.select("request_id", F.lit(1).alias("page_no"), F.lit(1).alias("attempt"),
-                                   F.lit(None).cast("string").alias("token"))
+                                   F.lit(None).cast("string").alias("token"), base)
     else:
         # Resume a stopped run: every chain that has not ended continues
         # after its last usable page.
         points = resume_points(requests, earlier)
-        frontier = points.where(~F.col("complete")).select(
-            "request_id", F.col("next_page").alias("page_no"), F.lit(1).alias("attempt"),
-            F.col("next_token").alias("token"))
+        frontier = (points.where(~F.col("complete"))
+                    .join(requests.select("request_id", base), "request_id")
+                    .select("request_id", F.col("next_page").alias("page_no"), F.lit(1).alias("attempt"),
+                            F.col("next_token").alias("token"), "base"))
     token = parse_body(F.col("body")).getField("meta").getField("next_token")
     usable = F.coalesce(is_usable(F.col("status"), F.col("body")), F.lit(False))
     retry_cond = (~usable & (F.col("attempt") < max_attempts)
@@ -205,12 +210,11 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
     for rnd in range(first_round, first_round + max_rounds):
         if remaining == 0 or (remaining is None and frontier.isEmpty()):
             break
-        asks = frontier.join(req, "request_id").select(
-            "request_id", "page_no", "attempt", "token",
-            search_url(F.col("query"), F.col("start"), F.col("page_size"), F.col("token")).alias("url"))
+        asks = frontier.select("request_id", "page_no", "attempt", "token", "base",
+                               with_cursor(F.col("base"), F.col("token")).alias("url"))
         got = transport.fetch(asks).select(
             "request_id", "page_no", "attempt", "fetched_at", "status",
-            F.col("body").cast("string").alias("body"), "error", "token")
+            F.col("body").cast("string").alias("body"), "error", "token", "base")
         size = Observation(f"next_frontier_{rnd}")
         got = got.observe(size, F.count_if((usable & token.isNotNull()) | retry_cond).alias("n"))
         round_dir = f"{landing_dir.rstrip('/')}/round={rnd}"
@@ -219,10 +223,10 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
         landed = spark.read.parquet(round_dir)
         advance = (landed.where(usable).withColumn("_next", token).where(F.col("_next").isNotNull())
                    .select("request_id", (F.col("page_no") + 1).alias("page_no"),
-                           F.lit(1).alias("attempt"), F.col("_next").alias("token")))
+                           F.lit(1).alias("attempt"), F.col("_next").alias("token"), "base"))
         retry = (landed.where(retry_cond)
-                 .select("request_id", "page_no", (F.col("attempt") + 1).alias("attempt"), "token"))
+                 .select("request_id", "page_no", (F.col("attempt") + 1).alias("attempt"), "token", "base"))
         # The frontier is read from this round's landed files, so its lineage
         # is already cut; nothing is fetched twice.
         frontier = advance.unionByName(retry)
-    return spark.read.schema(schema).parquet(landing_dir).drop("token")
+    return spark.read.schema(schema).parquet(landing_dir).drop("token", "base")

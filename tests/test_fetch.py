@@ -69,7 +69,7 @@ def test_stopped_search_resumes_where_it_stopped(spark, sf0001, tmp_path):
     transport = ReplayTransport(responses, ["request_id", "page_no"], attempts=True)
     landing = str(tmp_path / "landing")
     fetch_search_pages(spark, requests, transport, landing, max_rounds=3)
-    resumed = fetch_search_pages(spark, requests, transport, landing)
+    resumed = fetch_search_pages(spark, requests, transport, landing, resume=True)
     whole = FQ.search_pages(spark, sf0001)
     assert sorted(usable_pages(resumed).select("request_id", "page_no", "body").collect()) == \
         sorted(usable_pages(whole).select("request_id", "page_no", "body").collect())
