@@ -77,3 +77,21 @@ def test_python_model_runs_in_one_arrow_node(spark):
         out.explain()
     assert buf.getvalue().count("ArrowEvalPython") == 1
     assert {r.id for r in out.collect()} == {1, 2}
+
+
+def test_post_lookup_normalizes_requested_ids(spark, tmp_path):
+    from marketlens.plans import posts as Q
+    from marketlens.schemas import RAW_POSTS
+    stored = [(1, 1739084112108863489, T0, "a", "en", 0, 0, "u", False),
+              (2, 1739084112108863489, T0, "a", "en", 0, 5, "u", False),
+              (3, 42, T0, "b", "en", 0, 0, None, None),
+              (4, 7, T0, "c", None, 0, 0, "v", True)]
+    spark.createDataFrame(stored, RAW_POSTS).write.parquet(str(tmp_path / "raw_posts.parquet"))
+    # Lookup texts as callers type them, made up for the test.
+    asks = [" 1739084112108863489\t", "1739084112108863489", " 42　", "042", "+7", "-7",
+            "", None, "abc", "99999999999999999999", "7\n"]
+    spark.createDataFrame([(i, t, T0) for i, t in enumerate(asks)],
+                          "lookup_id bigint, tweet_id string, requested_at timestamp_ntz") \
+        .write.parquet(str(tmp_path / "post_lookups.parquet"))
+    got = sorted(r.id for r in Q.post_lookup(spark, str(tmp_path)).collect())
+    assert got == [1, 2, 3, 4]
