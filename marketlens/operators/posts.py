@@ -111,7 +111,9 @@ def as_stored(posts_with_authors_df: DataFrame, keep: list[str] | None = None) -
 # ---- filters on landed or stored posts -------------------------------------
 
 def is_english_phrase(lang: Column, text: Column, phrase: str = SEARCH_PHRASE) -> Column:
-    return F.coalesce((lang == F.lit("en")) & contains_phrase(text, phrase), F.lit(False))
+    """For filters: a null language or text is simply not a match, and the
+    plain comparison on lang can be pushed to the scan."""
+    return (lang == F.lit("en")) & contains_phrase(text, phrase)
 
 
 def search_filter(posts: DataFrame, start: str, phrase: str = SEARCH_PHRASE,
@@ -138,7 +140,9 @@ def lookback_filter(posts: DataFrame, run_date: str, days: int = 1) -> DataFrame
 
 
 def is_verified() -> Column:
-    return F.coalesce(F.col("verified"), F.lit(False))
+    """Verified is true; null counts as not verified in filters and CASE
+    branches alike, and the plain comparison can be pushed to the scan."""
+    return F.col("verified") == F.lit(True)
 
 
 def engagement_filter(posts: DataFrame, min_likes: int = 10) -> DataFrame:

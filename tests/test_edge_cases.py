@@ -95,3 +95,24 @@ def test_post_lookup_normalizes_requested_ids(spark, tmp_path):
         .write.parquet(str(tmp_path / "post_lookups.parquet"))
     got = sorted(r.id for r in Q.post_lookup(spark, str(tmp_path)).collect())
     assert got == [1, 2, 3, 4]
+
+
+def _plan(df) -> str:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf0001):
+    from marketlens.plans import news as NQ
+    from marketlens.plans import posts as Q
+    plan = _plan(Q.lookback_filter(spark, sf0001))
+    assert "GreaterThan(created_at,2024-05-30T00:00)" in plan
+    plan = _plan(Q.posts_project(spark, sf0001))
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
+    assert "lang" not in read and "id:" not in read.replace("tweet_id", "")
+    plan = _plan(NQ.archive_links(spark, sf0001))
+    assert "EqualTo(status,200)" in plan and "GreaterThanOrEqual(dt,2012-01-01)" in plan
+    plan = _plan(Q.search_date_range(spark, sf0001))
+    assert "EqualTo(lang,en)" in plan and "LessThan(created_at,2024-05-14T00:00)" in plan
