@@ -56,6 +56,10 @@ class StandInModel:
     scale: float = 25.0
     shift: float = 2.0
 
+    @property
+    def n_classes(self) -> int:
+        return len(self.multipliers)
+
     def logits(self, text: Column) -> Column:
         n = F.length(text)
         entries = [((n * F.lit(m)) % F.lit(self.modulus)) / F.lit(self.scale) - F.lit(self.shift)
@@ -72,12 +76,13 @@ def with_scores(df: DataFrame, text_col: str, model, labels: list[str],
     runs in Python is called once per row.
     """
     text = mask_text(F.col(text_col)) if mask else F.col(text_col)
+    n = len(labels) or getattr(model, "n_classes", None)
     # The model input is its own column, so the mask is computed once per row
     # however often the model refers to its input.
     scored = (df.withColumn("_text", text)
               .withColumn("_logits", model.logits(F.col("_text")))
-              .withColumn("_probs", softmax(F.col("_logits")))
-              .withColumn("_ranking", class_ranking(F.col("_probs"))))
+              .withColumn("_probs", softmax(F.col("_logits"), n))
+              .withColumn("_ranking", class_ranking(F.col("_probs"), n)))
     cols = {
         "logits": F.col("_logits"),
         "probs": F.col("_probs"),
