@@ -126,9 +126,10 @@ def crawl_failures(archive_pages: DataFrame, article_pages: DataFrame) -> DataFr
                                F.col("url").alias("target"), "fetched_at", "status", "body", "error")
     rows = arch.unionByName(art)
     success = (F.col("status") == 200) & F.col("body").isNotNull()
+    failure = F.col("status").isNull() | (F.col("status") != 200) | F.col("body").isNull()
     latest_ok = (rows.where(success).groupBy("source", "target")
                  .agg(F.max("fetched_at").alias("_last_ok")))
-    failed = rows.where(~F.coalesce(success, F.lit(False))).drop("body")
+    failed = rows.where(failure).drop("body")
     return (failed.join(latest_ok, ["source", "target"], "left")
             .select("source", "fetch_id", "crawl_id", "target", "fetched_at", "status", "error",
                     F.coalesce(F.col("_last_ok") > F.col("fetched_at"), F.lit(False)).alias("retried")))
