@@ -126,11 +126,17 @@ def _blocks_udf(bodies: pd.Series) -> pd.Series:
     return bodies.map(text_blocks_of)
 
 
+# Marked nondeterministic so that the optimizer never copies a call, e.g.
+# into the size filter it infers for an explode: each page is parsed once.
+_anchors_once = _anchors_udf.asNondeterministic()
+_blocks_once = _blocks_udf.asNondeterministic()
+
+
 def anchors(body: Column) -> Column:
     """array<struct<href, n_attrs>> of the page's <a> elements in document order."""
-    return _anchors_udf(body)
+    return _anchors_once(body)
 
 
 def text_blocks(body: Column) -> Column:
     """array<string>: text of each artText / artSyn div in document order."""
-    return _blocks_udf(body)
+    return _blocks_once(body)

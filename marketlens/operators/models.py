@@ -56,7 +56,8 @@ class BatchModel:
                         out.iloc[i] = scores[row].tolist()
                 yield out
 
-        return _logits(text)
+        # Nondeterministic: the optimizer must not copy the model call.
+        return _logits.asNondeterministic()(text)
 
 
 def onnx_sequence_classifier(model_path: str, tokenizer_path: str, max_length: int = 512,

@@ -116,3 +116,16 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "EqualTo(status,200)" in plan and "GreaterThanOrEqual(dt,2012-01-01)" in plan
     plan = _plan(Q.search_date_range(spark, sf0001))
     assert "EqualTo(lang,en)" in plan and "LessThan(created_at,2024-05-14T00:00)" in plan
+
+
+def _simple_plan(df) -> str:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_each_page_is_parsed_once(spark, sf0001):
+    from marketlens.plans import news as NQ
+    assert _simple_plan(NQ.market_link_filter(spark, sf0001)).count("ArrowEvalPython [") == 1
+    assert _simple_plan(NQ.raw_articles(spark, sf0001)).count("ArrowEvalPython [") == 2
