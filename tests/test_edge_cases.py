@@ -5,7 +5,6 @@ import io
 import time
 from contextlib import redirect_stdout
 
-from pyspark.sql import functions as F
 
 from marketlens.operators import news as N
 from marketlens.operators import posts as P

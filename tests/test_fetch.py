@@ -1,7 +1,6 @@
 """Fetch jobs: cursor following over replayed landings, the HTTP transport on
 local files, and the archive calendar."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

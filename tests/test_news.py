@@ -5,7 +5,6 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.operators import news as N
 from marketlens.plans import news as Q
