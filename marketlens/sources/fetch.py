@@ -21,6 +21,7 @@ import urllib.error
 import urllib.request
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,7 +116,7 @@ class ReplayTransport:
         self._prepared = None
 
     def _answers(self) -> DataFrame:
-        """The landed rows keyed for matching, computed and checkpointed once."""
+        """The landed rows keyed for matching, prepared once and kept."""
         if self._prepared is None:
             landed = self.landed
             if "error" not in landed.columns:
@@ -126,8 +127,7 @@ class ReplayTransport:
                 # Attempts of one key are the retries of one request: few rows.
                 order = Window.partitionBy(*self.keys).orderBy("fetched_at", "status", "body")
                 landed = landed.withColumn("attempt", F.row_number().over(order))
-                landed = landed.checkpoint(eager=True)
-            self._prepared = landed
+            self._prepared = landed.persist(StorageLevel.MEMORY_AND_DISK)
         return self._prepared
 
     def fetch(self, requests: DataFrame) -> DataFrame:
