@@ -21,10 +21,15 @@ from marketlens.sources.tables import read_table
 def search_pages(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
     """Every search request's cursor chain followed and landed, page by page."""
     requests = read_table(spark, tables_dir, "search_requests")
-    if transport is None:
+    replay = transport is None
+    if replay:
         transport = ReplayTransport(read_table(spark, tables_dir, "search_responses"),
                                     ["request_id", "page_no"], attempts=True)
-    return fetch_search_pages(spark, requests, transport, new_work_path(spark, "search_landing"))
+    try:
+        return fetch_search_pages(spark, requests, transport, new_work_path(spark, "search_landing"))
+    finally:
+        if replay:
+            transport.release()
 
 
 def crawl(spark: SparkSession, ranges: DataFrame, archive_transport, article_transport,
@@ -60,4 +65,8 @@ def url_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranges = archive_pages.groupBy("crawl_id").agg(F.min("dt").alias("start"), F.max("dt").alias("end"))
     archive_t = ReplayTransport(archive_pages.withColumnRenamed("dt", "Dt"), ["crawl_id", "Dt"])
     article_t = ReplayTransport(article_pages, ["crawl_id", "url"])
-    return crawl(spark, ranges, archive_t, article_t, new_work_path(spark, "crawl_landing"))
+    try:
+        return crawl(spark, ranges, archive_t, article_t, new_work_path(spark, "crawl_landing"))
+    finally:
+        archive_t.release()
+        article_t.release()

@@ -130,6 +130,12 @@ class ReplayTransport:
             self._prepared = landed.persist(StorageLevel.MEMORY_AND_DISK)
         return self._prepared
 
+    def release(self) -> None:
+        """Drop the kept landed rows once the job that replays them is done."""
+        if self._prepared is not None:
+            self._prepared.unpersist()
+            self._prepared = None
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         on = list(self.keys) + (["attempt"] if self.attempts else [])
         joined = requests.join(self._answers(), on, "left")
