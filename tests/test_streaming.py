@@ -98,3 +98,10 @@ def test_registered_scoring_stream(spark, sf001):
     got = streams.incremental_scoring(spark, sf001)
     assert got.columns == SS.SCORED_STREAM_COLUMNS
     assert got.count() == spark.read.parquet(f"{sf001}/raw_posts.parquet").count()
+
+
+def test_registered_streams_match_reference_sql(spark, sf001, duck001):
+    from marketlens.plans import streams_sql as S
+    from tests.oracle import assert_same_rows
+    assert_same_rows(streams.incremental_ingest(spark, sf001), duck001, S.INCREMENTAL_INGEST_SQL)
+    assert_same_rows(streams.incremental_scoring(spark, sf001), duck001, S.INCREMENTAL_SCORING_SQL)
