@@ -80,28 +80,22 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on Python workers, once per application.
 
-    Executors import the functions that Arrow UDFs and mapInPandas call; the
-    zip goes to the shared work folder and Spark distributes it.
+    Executors import the functions that Arrow UDFs and mapInPandas call. The
+    zip is written to a folder of the driver and Spark's file distribution
+    takes it to every executor, whatever storage the checkpoint folder is on.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     with _lock:
         if app in _shipped:
             return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="marketlens-py-"), "marketlens.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _dirs, files in os.walk(package_dir):
+                for fname in files:
+                    if fname.endswith((".py", ".sql")):
+                        full = os.path.join(root, fname)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(archive)
         _shipped.add(app)
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_path(spark, "pyfiles")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local_target:
-        # Remote storage: assume the package is installed on the workers.
-        return
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "marketlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(package_dir):
-            for fname in files:
-                if fname.endswith((".py", ".sql")):
-                    full = os.path.join(root, fname)
-                    rel = os.path.relpath(full, os.path.dirname(package_dir))
-                    zf.write(full, rel)
-    sc.addPyFile(archive)
