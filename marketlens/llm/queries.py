@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, quality_rules, virtual_slots
+from marketlens.llm import (decontamination, packing, quality_rules, token_files, virtual_slots,
+                            warc_bundles)
 from marketlens.session import new_work_path
 from marketlens.sources.tables import read_table
 
@@ -44,3 +45,27 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return virtual_slots.positions(written, slots).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of all documents in training sequences of at most 2048 tokens."""
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), size=2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as compressed token files and list them as read back."""
+    folder = new_work_path(spark, "token-files")
+    manifest = token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, end_id=0)
+    return token_files.read_token_files(spark, manifest, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all web pages in WARC bundles and list the records as read back."""
+    folder = new_work_path(spark, "warc")
+    index = warc_bundles.write_bundles(read_table(spark, tables_dir, "pages"), folder)
+    return warc_bundles.read_bundles(spark, index, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
