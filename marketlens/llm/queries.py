@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (decontamination, packing, quality_rules, token_files, virtual_slots,
                             warc_bundles)
+from marketlens.llm import repeated_passages as repeats
+from marketlens.llm.tables import WHITE_SPACE
 from marketlens.session import new_work_path
 from marketlens.sources.tables import read_table
 
@@ -69,3 +71,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = warc_bundles.write_bundles(read_table(spark, tables_dir, "pages"), folder)
     return warc_bundles.read_bundles(spark, index, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that repeat an earlier passage of 20 words, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=20)
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), "")
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
