@@ -43,19 +43,31 @@ class Passages:
         self.text_of, self.length = text_of, length
         self.halves = windows(self.words, half)
         self.full = windows(self.words, length)
-        # Least hash among the half windows inside each full one. The low bits hold the
-        # position in the text, so the minimum also tells where it is, in any batch.
-        spread = length - half + 1
-        bits = (spread - 1).bit_length()
-        low = np.uint64((1 << bits) - 1)
-        place = (np.arange(len(self.words)) - self.begins[text_of]).astype(np.uint64)
-        least, width = (self.halves & ~low) | (place[:len(self.halves)] & low), 1
+        self.place = (np.arange(len(self.words)) - self.begins[text_of]).astype(np.uint64)
+        self.anchors = self._least(np.uint64(0))
+
+    def _least(self, turn: np.uint64) -> np.ndarray:
+        """Position of the least hash among the half windows inside each full one.
+
+        The low bits hold the position in the text, so the minimum also tells where
+        it is, in any batch; equal hashes go by these bits, xor ``turn``."""
+        spread = self.length - self.length // 2 + 1
+        low = np.uint64((1 << (spread - 1).bit_length()) - 1)
+        least, width = (self.halves & ~low) | ((self.place[:len(self.halves)] ^ turn) & low), 1
         while width < spread:
             step = min(width, spread - width)
             least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
             width += step
-        ahead = ((least[self.starts] & low) - place[self.starts]) & low
-        self.anchors = self.starts + ahead.astype(np.int64)
+        ahead = (((least[self.starts] ^ turn) & low) - self.place[self.starts]) & low
+        return self.starts + ahead.astype(np.int64)
+
+    def chosen(self) -> np.ndarray:
+        """All half windows to look up. A text that repeats itself at once can hold the
+        least hash twice in one window; then both places count."""
+        out = np.zeros(len(self.words), dtype=bool)
+        out[self.anchors] = True
+        out[self._least(~np.uint64(0))] = True
+        return np.flatnonzero(out)
 
 
 def _flags(size: int, begins: np.ndarray, marked: list[np.ndarray | None]) -> np.ndarray:
@@ -112,9 +124,7 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
 
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = Passages(batch["text"].to_pylist(), length)
-        chosen = np.zeros(len(found.words), dtype=bool)
-        chosen[found.anchors] = True
-        at = np.flatnonzero(chosen)
+        at = found.chosen()
         return _places(found.halves[at], batch["doc_id"], found, at)
 
     halves = _mapped(texts.select(key.alias("doc_id"), "text"), PLACES, anchors)
