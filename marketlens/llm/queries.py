@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, packing, quality_rules, token_files, virtual_slots,
-                            warc_bundles)
+from marketlens.llm import (decontamination, jaccard_groups, packing, page_text, quality_rules,
+                            token_files, virtual_slots, warc_bundles, weak_labels)
 from marketlens.llm import repeated_passages as repeats
 from marketlens.llm.tables import WHITE_SPACE
 from marketlens.session import new_work_path
@@ -78,3 +78,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=20)
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), "")
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are at least 85 percent alike."""
+    return jaccard_groups.similar_documents(read_table(spark, tables_dir, "documents"), length=4, percent=85)
+
+
+def weakly_labelled_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of junk and of toxic language for each document, and whether it is kept."""
+    documents = read_table(spark, tables_dir, "documents")
+    return weak_labels.classify(documents, weak_labels.fit(documents, read_table(spark, tables_dir, "labels")))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(read_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
