@@ -22,22 +22,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import stored
 from marketlens.llm.text_hash import join, mix, windows, word_hashes
+from marketlens.llm.tokens import spread
 from marketlens.session import ship_package
 
 #: Min-hashes joined to a key, and the chance of missing a pair at the threshold.
 ROWS_PER_KEY, MISS = 5, 1e-9
-#: Bits of a row of the matrix, in 64-bit columns.
-WORDS = 32
-BITS = [f"b{k}" for k in range(WORDS)]
+#: 64-bit words of a row of the matrix, and sets of one key that are compared in one task.
+WORDS, BLOCK_SETS = 32, 512
 #: Up to this many ids (a few ten MB) are broadcast instead of shuffling the texts.
 MAX_BROADCAST_IDS = 1_000_000
 SKETCH = "doc_id long, n_shingles long, digest binary, keys array<long>"
-SETS = "id long, size long, tokens binary, " + ", ".join(f"{b} long" for b in BITS)
+SETS = "id long, size long, tokens binary, bits binary"
 
 
 def shingle_sets(texts: list[str | None], length: int) -> list[np.ndarray]:
@@ -79,7 +79,7 @@ class KeyMaker:
 def token_bits(tokens: np.ndarray) -> np.ndarray:
     flags = np.zeros(64 * WORDS, dtype=bool)
     flags[(tokens >> np.uint64(40)) % np.uint64(64 * WORDS)] = True
-    return np.packbits(flags).view(np.int64)
+    return np.packbits(flags)
 
 
 def sketches(documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -105,11 +105,10 @@ def token_sets(documents: DataFrame, ids: DataFrame, length: int) -> DataFrame:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
                 sets = shingle_sets(part["text"].to_pylist(), length)
-                bits = np.stack([token_bits(s) for s in sets])
                 yield pa.record_batch([part["id"], pa.array([len(s) for s in sets], pa.int64()),
                                        pa.array([s.tobytes() for s in sets], pa.binary()),
-                                       *[pa.array(b) for b in np.ascontiguousarray(bits.T)]],
-                                      names=["id", "size", "tokens", *BITS])
+                                       pa.array([token_bits(s).tobytes() for s in sets], pa.binary())],
+                                      names=["id", "size", "tokens", "bits"])
     wanted = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
     return (documents.selectExpr("cast(doc_id as long) id", "text").join(wanted, "id", "left_semi")
             .mapInArrow(run, SETS))
@@ -156,28 +155,66 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _outside(sizes: list[Column]) -> Column:
-    out = sizes[0]
-    for c in sizes[1:]:
-        out = out + c
-    return out
+def _apart(ones: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """At least how many tokens a set and a member of a group don't share: bits of the set
+    outside the group's union, and bits that all members have and the set hasn't."""
+    return (np.bitwise_count(ones & ~most).sum(axis=-1, dtype=np.int64)
+            + np.bitwise_count(least & ~ones).sum(axis=-1, dtype=np.int64))
 
 
-def open_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (id, other) that may link although their groups differ.
+def open_groups(ids: np.ndarray, family: np.ndarray, size: np.ndarray, bits: np.ndarray, side: np.ndarray,
+                percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets of different families that may link, by the token-group matrix.
 
-    ``members``: key, id, family, size and bits of the sets that share a key with
-    another family. A set opens a family if at most the allowed part of its
-    tokens is missing from the union; missing bits never count too many tokens.
+    Sets of ``side`` 0 are compared with groups of those of side 1. Two sets of a
+    and b tokens link only if at most (100 - percent) / (100 + percent) * (a + b)
+    tokens are in one of them alone. A set opens a family, and then a member, only if
+    the bits allow for that; bits never count more tokens than there are.
+    """
+    held = np.flatnonzero(side == 1)
+    held = held[np.argsort(family[held], kind="stable")]
+    names, begin, count = np.unique(family[held], return_index=True, return_counts=True)
+    union, common = np.bitwise_or.reduceat(bits[held], begin), np.bitwise_and.reduceat(bits[held], begin)
+    top, found = np.maximum.reduceat(size[held], begin), []
+    asking = np.flatnonzero(side == 0)
+    for k in range(0, len(asking), 64):
+        q = asking[k:k + 64]
+        apart = _apart(bits[q][:, None], common[None], union[None])
+        may = (100 + percent) * apart <= (100 - percent) * (size[q][:, None] + top[None])
+        row, group = np.nonzero(may & (family[q][:, None] != names[None]))
+        one, other = np.repeat(q[row], count[group]), held[spread(begin[group], count[group])]
+        close = (100 + percent) * _apart(bits[one], bits[other], bits[other]) <= (100 - percent) * (
+            size[one] + size[other])
+        found.append(np.stack((ids[one[close]], ids[other[close]])))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (id, other) of sets that share a key, may link and are of different families.
+
+    ``members``: key, n (sets with that key), id, family, size, bits. Sets of a common
+    key are dealt out in blocks, and each two blocks are compared in a task of their own.
     """
-    matrix = members.groupBy("key", "family").agg(*[F.bit_or(b).alias(f"_{b}") for b in BITS])
-    missing = _outside([F.bit_count(F.col(b).bitwiseAND(F.bitwise_not(F.col(f"_{b}")))) for b in BITS])
-    allowed = 100 * missing <= (100 - percent) * F.col("size")
-    rows = members.withColumnRenamed("family", "_own")
-    opened = rows.join(matrix, "key").where((F.col("_own") != F.col("family")) & allowed).select(
-        "key", "family", "id", "size", *BITS)
-    others = members.select("key", "family", F.col("id").alias("other"), *[F.col(b).alias(f"_{b}") for b in BITS])
-    return opened.join(others, ["key", "family"]).where(allowed).select("id", "other").distinct()
+    def compare(table: pa.Table) -> pa.Table:
+        ids, family, size, block, one, two = (
+            table[c].to_numpy() for c in ("id", "family", "size", "block", "one", "two"))
+        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(ids), WORDS)
+        if one[0] == two[0]:  # a block with itself
+            ids, family, size, bits = (np.concatenate((x, x)) for x in (ids, family, size, bits))
+            side = np.repeat([0, 1], len(block))
+        else:
+            side = (block == two[0]).astype(np.int64)
+        if not (side == 0).any() or not (side == 1).any():
+            return pa.table({"id": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
+        pairs = open_groups(ids, family, size, bits, side, percent)
+        return pa.table({"id": np.minimum(*pairs), "other": np.maximum(*pairs)})
+
+    blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn(
+        "_with", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "key", "id", "family", "size", "bits", "block",
+        F.least("block", "_with").alias("one"), F.greatest("block", "_with").alias("two"))
+    return dealt.groupBy("key", "one", "two").applyInArrow(compare, "id long, other long").distinct()
 
 
 def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -200,9 +237,10 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     families = components(linked(near, sets, percent))
     member = F.coalesce("component", "id")
     placed = shared.select("key", "id").join(families, "id", "left").select("key", "id", member.alias("family"))
-    mixed = placed.groupBy("key").agg(F.min("family").alias("_a"), F.max("family").alias("_b")).where("_a <> _b")
-    members = placed.join(mixed.select("key"), "key").join(sets.drop("tokens"), "id")
-    late = linked(open_groups(members, percent), sets, percent)
+    mixed = placed.groupBy("key").agg(F.min("family").alias("_a"), F.max("family").alias("_b"),
+                                        F.count(F.lit(1)).alias("n")).where("_a <> _b")
+    members = placed.join(mixed.select("key", "n"), "key").join(sets.drop("tokens"), "id")
+    late = linked(candidates(members, percent), sets, percent)
     # Links between families join whole families.
     names = families.withColumnsRenamed({"id": "_id", "component": "_family"})
     between = late
