@@ -11,8 +11,9 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def utc_seconds(iso_text: Column) -> Column:
     """ISO-8601 text with an offset (e.g. '...T10:11:12.345Z') to a whole-second
-    timestamp_ntz holding the UTC wall clock; the fraction is dropped."""
-    seconds = F.unix_seconds(F.to_timestamp(iso_text))
+    timestamp_ntz holding the UTC wall clock; the fraction is dropped and text that
+    is no time gives null."""
+    seconds = F.unix_seconds(F.try_to_timestamp(iso_text))
     return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH_NTZ))
 
 
@@ -20,7 +21,10 @@ def search_start_text(run_ts: Column, hours_back: int = 24) -> Column:
     """Search start: run time minus ``hours_back`` hours as
     'yyyy-MM-ddTHH:mm:ss.000Z', fraction of a second dropped."""
     start = F.timestamp_add("HOUR", F.lit(-hours_back), run_ts)
-    return F.date_format(start, "yyyy-MM-dd'T'HH:mm:ss'.000Z'")
+    # Cut from the text form: formatting would pass through the session time zone,
+    # in which a wall-clock time may not exist.
+    text = start.cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit(".000Z"))
 
 
 def lookback_start(run_date: str, days: int = 1) -> Column:

@@ -86,7 +86,7 @@ def page_offsets(pages: DataFrame, n_blocks: int | None = None) -> DataFrame:
     page size), so ranking pages rather than posts keeps the checkpoint small
     and the key unique."""
     sizes = pages.select("request_id", "page_no",
-                         F.coalesce(F.size("doc.data"), F.lit(0)).alias("_n"))
+                         F.when(F.col("doc.data").isNotNull(), F.size("doc.data")).otherwise(0).alias("_n"))
     return exclusive_prefix_sum(sizes, [F.col("request_id"), F.col("page_no")],
                                 F.col("_n"), "page_offset", n_blocks).drop("_n")
 

@@ -323,6 +323,13 @@ def post_sentiment_pretrained(spark: SparkSession, tables_dir: str, model_path:
     return post_sentiment(spark, tables_dir, model=model)
 
 
+def latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts with one row per post id, the one stored last (the highest id), unchanged."""
+    raw = _raw(spark, tables_dir)
+    return (raw.groupBy("tweet_id").agg(F.max_by(F.struct(*raw.columns), F.col("id")).alias("_l"))
+            .select("_l.*"))
+
+
 def daily_sentiment(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """Posts, likes and retweets per creation day and polarity, counting each
     post once with its latest stored counts (the highest stored id).
@@ -330,10 +337,7 @@ def daily_sentiment(spark: SparkSession, tables_dir: str, model=None) -> DataFra
     Rows of one post are combined by a partial max_by before the shuffle, so a
     post stored many times moves once per task.
     """
-    raw = _raw(spark, tables_dir)
-    latest = (raw.groupBy("tweet_id")
-              .agg(F.max_by(F.struct(*[c for c in P.STORED_COLUMNS if c != "tweet_id"]), F.col("id")).alias("_l"))
-              .select("tweet_id", "_l.*"))
+    latest = latest_posts(spark, tables_dir)
     labels = _labels(spark, tables_dir)
     scored = label_posts(latest, model or StandInModel(), labels)
     return (scored.groupBy(F.to_date("created_at").alias("day"), "polarity")

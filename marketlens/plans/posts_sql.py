@@ -338,3 +338,7 @@ SELECT username, day, count(*) AS n_posts,
        max(CASE WHEN d = 1 THEN CAST(verified AS INTEGER) END) = 1 AS verified
 FROM daily GROUP BY username, day
 """
+
+LATEST_POSTS_SQL = """
+SELECT * FROM raw_posts QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY id DESC) = 1
+"""

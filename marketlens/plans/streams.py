@@ -22,7 +22,7 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                             stored=read_table(spark, tables_dir, "raw_posts"),
                             file_glob="search_responses.parquet")
     query.awaitTermination()
-    SI.flush(state, SI.last_batch_id(query))
+    SI.flush(state)
     return state.output()
 
 

@@ -19,6 +19,7 @@ import os
 import time
 import urllib.error
 import urllib.request
+from itertools import count
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -156,6 +157,12 @@ FRONTIER = T.StructType([
 ])
 
 
+def unfinished_chains(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    """Requests whose cursor chain has not come to its last page, with the page
+    and cursor to go on from; empty after a complete fetch."""
+    return resume_points(requests, landed).where(~F.col("complete"))
+
+
 def landed_search_schema() -> T.StructType:
     return T.StructType([
         T.StructField("request_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
@@ -167,7 +174,7 @@ def landed_search_schema() -> T.StructType:
 
 
 def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
-                       landing_dir: str, max_rounds: int = 10000,
+                       landing_dir: str, max_rounds: int | None = None,
                        max_attempts: int = 5, resume: bool = False) -> DataFrame:
     """Follow every request's cursor chain, landing each response.
 
@@ -177,7 +184,9 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
     back from what landed, never recomputed from the fetch. A usable page
     with a cursor moves its chain on; a retryable status, an unusable 200 or
     a failed fetch repeats the page (up to ``max_attempts``); a page without
-    a cursor, a final status or nothing landed ends it. With ``resume`` a
+    a cursor, a final status or nothing landed ends it. Chains have any length;
+    ``max_rounds`` stops a run early on purpose. ``unfinished_chains`` tells which
+    chains have pages left, after a stop or failed attempts. With ``resume`` a
     stopped run continues from the resume points of what already landed in
     ``landing_dir``.
     """
@@ -190,7 +199,8 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
     if resume:
         try:
             earlier = spark.read.schema(schema).parquet(landing_dir)
-            first_round = (earlier.agg(F.max("round")).first()[0] or -1) + 1
+            last = earlier.agg(F.max("round")).first()[0]
+            first_round = 0 if last is None else last + 1
         except AnalysisException:
             earlier = None
     if earlier is None or first_round == 0:
@@ -213,7 +223,9 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
     # The size of the next frontier is counted while a round is written, so
     # each round is a single job.
     remaining = None
-    for rnd in range(first_round, first_round + max_rounds):
+    for rnd in count(first_round):
+        if max_rounds is not None and rnd >= first_round + max_rounds:
+            break
         if remaining == 0 or (remaining is None and frontier.isEmpty()):
             break
         asks = frontier.select("request_id", "page_no", "attempt", "token", "base",
@@ -224,7 +236,8 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
         size = Observation(f"next_frontier_{rnd}")
         got = got.observe(size, F.count_if((usable & token.isNotNull()) | retry_cond).alias("n"))
         round_dir = f"{landing_dir.rstrip('/')}/round={rnd}"
-        got.write.mode("errorifexists").parquet(round_dir)
+        # A round whose write broke off left a folder without rows; it is filled now.
+        got.write.mode("append").parquet(round_dir)
         remaining = size.get.get("n", 0)
         landed = spark.read.parquet(round_dir)
         advance = (landed.where(usable).withColumn("_next", token).where(F.col("_next").isNotNull())

@@ -18,12 +18,19 @@ PAGE_KEY = ["request_id", "page_no"]
 
 
 def is_usable(status: Column, body: Column) -> Column:
-    """Status 200 and a body that parses as a JSON object.
+    """Status 200 and a body that is one JSON object and nothing else.
 
-    json_object_keys is null for invalid JSON, truncated bodies and any JSON
-    value that is not an object, and [] for {}.
+    json_object_keys is null for truncated bodies and values that are not
+    objects, but stops after the first object and takes single quotes: the body
+    must also count as one element of an array, and parse strictly.
     """
-    return (status == 200) & F.json_object_keys(body).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return (status == 200) & F.json_object_keys(body).isNotNull() & alone & F.try_parse_json(body).isNotNull()
+
+
+def count_items(array: str) -> Column:
+    """Length of an array column, 0 for null, whether or not ANSI mode is on."""
+    return F.when(F.col(array).isNotNull(), F.size(array)).otherwise(0)
 
 
 def parse_body(body: Column) -> Column:
@@ -41,8 +48,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .withColumn("_doc", F.when(F.col("ok"), doc))
         .select(
             "request_id", "page_no", "fetched_at", "status", "ok",
-            F.when(F.col("ok"), F.coalesce(F.size("_doc.data"), F.lit(0))).cast("int").alias("n_posts"),
-            F.when(F.col("ok"), F.coalesce(F.size("_doc.includes.users"), F.lit(0))).cast("int").alias("n_users"),
+            F.when(F.col("ok"), count_items("_doc.data")).cast("int").alias("n_posts"),
+            F.when(F.col("ok"), count_items("_doc.includes.users")).cast("int").alias("n_users"),
             F.col("_doc.meta.next_token").alias("next_token"),
             F.when(~F.col("ok"), F.col("body")).alias("error"),
         )
@@ -75,8 +82,10 @@ def quarantined_pages(responses: DataFrame) -> DataFrame:
     """Cursor positions with no usable row, with the status and body of their
     latest landed row, so that they can be fetched again."""
     usable_keys = usable_pages(responses).select(*PAGE_KEY)
+    # Where no row is usable the unusable ones are all there is, so only they are shuffled.
     latest = (
-        responses.groupBy(*PAGE_KEY)
+        responses.where(~F.coalesce(is_usable(F.col("status"), F.col("body")), F.lit(False)))
+        .groupBy(*PAGE_KEY)
         .agg(F.max(F.struct("fetched_at", "status", "body")).alias("_last"),
              F.count(F.lit(1)).alias("n_rows"))
     )

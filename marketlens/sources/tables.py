@@ -12,6 +12,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store its address names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast the columns of ``schema``, in its order."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

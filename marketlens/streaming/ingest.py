@@ -19,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import posts as P
 from marketlens.operators.ids import stored_max_id, with_rank
 from marketlens.schemas import RAW_POSTS, SEARCH_RESPONSES
 from marketlens.sources.search import PAGE_KEY, is_usable, parse_body
+from marketlens.sources.tables import path_exists
 
 BATCH = "batch_id"
 PAGES = T.StructType([
@@ -44,6 +44,7 @@ AUTHORS = T.StructType([
 REJECTED = T.StructType([f for f in SEARCH_RESPONSES.fields] + [T.StructField(BATCH, T.LongType())])
 OUTPUT = T.StructType([f for f in RAW_POSTS.fields] + [T.StructField(BATCH, T.LongType())])
 BASE = T.StructType([T.StructField("base_id", T.LongType())])
+DONE = "step long"
 CLOSING_STATUS = 401
 
 
@@ -59,9 +60,9 @@ class IngestState:
         return self.output_dir if name == "output" else f"{self.state_dir}/{name}"
 
     def read(self, name: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-        try:
+        if path_exists(self.spark, self.path(name)):
             df = self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        else:
             df = self.spark.createDataFrame([], schema)
         if below is not None and BATCH in schema.fieldNames():
             df = df.where(F.col(BATCH) < F.lit(below))
@@ -154,6 +155,7 @@ def process_batch(state: IngestState, base: int):
                  .distinct())
         state.write("closed", ended, n)
         _release(state, n, base, close_all=False)
+        state.write("done", state.spark.createDataFrame([(n,)], DONE), n)
 
     return run
 
@@ -180,13 +182,14 @@ def start_ingest(spark: SparkSession, source_dir: str, state: IngestState, check
     return writer.start()
 
 
-def flush(state: IngestState, last_batch_id: int) -> None:
-    """Release every taken page not yet released, e.g. when a landing is
-    complete, as a step between stream batches ``last_batch_id`` and the next."""
-    base = state.base_id(None)
-    _release(state, 2 * int(last_batch_id) + 1, base, close_all=True)
+def flush(state: IngestState) -> None:
+    """Release every taken page not yet released, e.g. when a landing is complete.
 
-
-def last_batch_id(query: StreamingQuery) -> int:
-    progress = query.lastProgress
-    return int(progress["batchId"]) if progress else -1
+    A step between the last batch the stream has processed, as the state tables
+    tell, and the next one; restarts without new data don't move it. Nothing
+    happens before the first batch, and a repeated flush changes nothing.
+    """
+    if not path_exists(state.spark, state.path("done")):
+        return
+    last = state.spark.read.parquet(state.path("done")).agg(F.max("step")).first()[0]
+    _release(state, last + 1, state.base_id(None), close_all=True)

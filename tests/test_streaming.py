@@ -48,20 +48,17 @@ def test_ingest_stream_with_restarts_equals_batch_ingest(spark, odd, tmp_path):
     state = SI.IngestState(spark, str(tmp_path / "state"), str(tmp_path / "posts"))
     raw = spark.read.parquet(f"{odd}/raw_posts.parquet")
     base = raw.agg(F.max("id")).first()[0]
-    last = -1
     for part in (chunks[:3], chunks[3:6], chunks[6:]):
         for c in part:
             _land(c, landing / (c.split("/")[-1] + ".parquet"), chunks.index(c))
         q = SI.start_ingest(spark, str(landing), state, str(tmp_path / "ck"), stored=raw,
                             max_files_per_trigger=1)
         q.awaitTermination()
-        last = max(last, SI.last_batch_id(q))
     # A page landed again as an exact copy adds nothing.
     _land(chunks[0], landing / "copy-of-first.parquet", len(chunks))
     q = SI.start_ingest(spark, str(landing), state, str(tmp_path / "ck"), stored=raw)
     q.awaitTermination()
-    last = max(last, SI.last_batch_id(q))
-    SI.flush(state, last)
+    SI.flush(state)
     got = state.output().collect()
     want = J.ingest_posts(spark, odd).collect()
     assert _without_id(got) == _without_id(want)
@@ -69,6 +66,24 @@ def test_ingest_stream_with_restarts_equals_batch_ingest(spark, odd, tmp_path):
     assert len(ids) == len(set(ids)) and min(ids) > base
 
 
+def test_flush_after_an_idle_restart_stores_nothing_twice(spark, odd, tmp_path):
+    responses = spark.read.parquet(f"{odd}/search_responses.parquet")
+    chunks = _land_in_chunks(spark, responses, str(tmp_path / "staging"), "request_id", 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    state = SI.IngestState(spark, str(tmp_path / "state"), str(tmp_path / "posts"))
+    SI.flush(state)  # nothing has come yet
+    for k, part in enumerate((chunks[:2], [], chunks[2:])):
+        for c in part:
+            _land(c, landing / (c.split("/")[-1] + ".parquet"), chunks.index(c))
+        SI.start_ingest(spark, str(landing), state, str(tmp_path / "ck")).awaitTermination()
+        if k:
+            SI.flush(state)
+    got, want = state.output().collect(), J.ingest_posts(spark, odd).collect()
+    assert _without_id(got) == _without_id(want)
+    assert len({r.id for r in got}) == len(got)
+
+
 def test_registered_ingest_stream_equals_batch(spark, sf001):
     got = streams.incremental_ingest(spark, sf001).collect()
     want = J.ingest_posts(spark, sf001).collect()
