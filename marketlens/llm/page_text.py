@@ -97,22 +97,26 @@ def shared_blocks(pages: list[list[str]]) -> list[list[bool]]:
 
     Suffixes are sorted as far as ``RUN_WORDS`` words by doubling: the rank of a
     suffix by 2n words follows from the ranks by n words here and n words on.
+    Pages with the same blocks count as one, so an article that a host serves under
+    many addresses doesn't pass for boilerplate.
     """
+    numbers: dict[tuple[str, ...], int] = {}
+    content = np.array([numbers.setdefault(tuple(p), len(numbers)) for p in pages], dtype=np.int64)
     words, begins = word_hashes([b for page in pages for b in page])
     page_of = np.repeat(np.arange(len(pages)), [len(p) for p in pages])
     word_page = np.repeat(page_of, np.diff(begins))
     n = len(words) - RUN_WORDS + 1
     covered = np.zeros(len(words) + 1, dtype=np.int64)
-    if n > 0 and len(pages) >= MIN_PAGES:
+    if n > 0 and len(numbers) >= MIN_PAGES:
         rank, reach = words, 1
         while reach < RUN_WORDS:
             rank, reach = join(rank[:-reach], rank[reach:]), 2 * reach
         inside = np.flatnonzero(word_page[:n] == word_page[RUN_WORDS - 1:])
-        order = inside[np.lexsort((word_page[inside], rank[inside]))]
+        order = inside[np.lexsort((content[word_page[inside]], rank[inside]))]
         new_run = np.diff(rank[order], prepend=rank[order[:1]] + np.uint64(1)) != 0
-        new_page = new_run | (np.diff(word_page[order], prepend=-1) != 0)
+        new_page = new_run | (np.diff(content[word_page[order]], prepend=-1) != 0)
         run = np.cumsum(new_run) - 1
-        shared = np.bincount(run, new_page)[run] >= max(MIN_PAGES, MIN_SHARE * len(pages))
+        shared = np.bincount(run, new_page)[run] >= max(MIN_PAGES, MIN_SHARE * len(numbers))
         np.add.at(covered, order[shared], 1)
         np.add.at(covered, order[shared] + RUN_WORDS, -1)
     inside_run = np.concatenate(([0], np.cumsum(np.cumsum(covered)[:-1] > 0)))

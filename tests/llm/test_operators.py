@@ -201,6 +201,8 @@ def test_main_text_leaves_out_what_surrounds_it():
     notice = "please read this notice of ours before you go on"
     pages = [[notice, f"own text of page number {k} which nobody else has at all"] for k in range(6)]
     assert page_text.shared_blocks(pages) == [[True, False]] * 6
+    copied = [["one two three four five six seven eight nine"]] * 9 + [[f"own {k}"] for k in range(5)]
+    assert page_text.shared_blocks(copied) == [[False]] * 14
     assert page_text.shared_blocks([[], []]) == [[], []] and page_text.page_blocks(None) == []
 
 
