@@ -47,7 +47,9 @@ class FrequencyTable:
 
     @classmethod
     def count(cls, ids: np.ndarray) -> "FrequencyTable":
-        symbols, counts = np.unique(ids, return_counts=True)
+        counts = np.bincount(ids)  # as long as the vocabulary
+        symbols = np.flatnonzero(counts)
+        counts = counts[symbols]
         total = 1 << max(16, (len(symbols) - 1).bit_length() + 4)
         freqs = np.maximum(1, counts * (total / counts.sum())).astype(np.int64)
         excess = int(freqs.sum()) - total
@@ -70,8 +72,9 @@ class FrequencyTable:
 def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
     """Lane count, states and words of one block. Lane k codes ids k, k + lanes, ..."""
     lanes = int(min(MAX_LANES, max(1, len(ids) // 64)))
-    rank = np.searchsorted(table.symbols, ids)
-    freq, start = table.freqs[rank], table.starts[rank]
+    freq_of, start_of = np.zeros((2, int(table.symbols.max(initial=0)) + 1), dtype=np.uint64)
+    freq_of[table.symbols], start_of[table.symbols] = table.freqs, table.starts
+    freq, start = freq_of[ids], start_of[ids]
     state = np.full(lanes, LEAST, dtype=np.uint64)
     words = []
     for at in range((len(ids) - 1) // lanes * lanes, -1, -lanes):
