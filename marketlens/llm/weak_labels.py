@@ -27,29 +27,39 @@ TRAINING_ROWS = 12_000
 ASPECTS = ("junk", "toxic")
 
 
-def labellers(text: Column, lang: Column) -> dict[str, dict[str, Column]]:
-    """Votes of the heuristics by aspect and name: 1 bad, 0 good, 2 looked and found
-    nothing, null can't tell. The insults are English, so their absence says nothing
-    of other languages."""
-    letters = F.greatest(F.regexp_count(text, F.lit(r"\p{L}")), F.lit(1))
-    words = F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1))
-    symbols = F.regexp_count(text, F.lit(r"[#*$%&|<>{}=\\^~]")) / letters
-    shouting = F.regexp_count(text, F.lit(r"\p{Lu}{3,}")) / words
+def measures(text: Column) -> dict[str, Column]:
+    """What the heuristics look at in a text, by the name of the column that holds it."""
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.trim(x)) > 0)
-    repeated = 1 - F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1))
-    stutter = text.rlike(r"(?<!\S)(\S+)(?:\s\1){4}(?!\S)")
-    insults = F.regexp_count(F.lower(text), F.lit(r"\b(" + "|".join(INSULTS) + r")\b"))
+    return {
+        "_letters": F.greatest(F.char_length(F.regexp_replace(text, r"\P{L}+", "")), F.lit(1)),
+        "_words": F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1)),
+        "_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>{}=\\^~]")),
+        "_shouting": F.regexp_count(text, F.lit(r"\p{Lu}{3,}")),
+        "_repeated": 1 - F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1)),
+        "_stutter": text.rlike(r"(?<!\S)(\S++)(?:\s\1){4}(?!\S)"),
+    }
+
+
+def junk_votes() -> dict[str, Column]:
+    """Votes of the heuristics on junk, from the columns of ``measures``: 1 bad, 0 good,
+    2 looked and found nothing."""
+    symbols, shouting = F.col("_symbols") / F.col("_letters"), F.col("_shouting") / F.col("_words")
+    repeated, stutter = F.col("_repeated"), F.col("_stutter")
 
     def bad_if(test: Column) -> Column:
         return F.when(test, 1).otherwise(2)
 
-    return {
-        "junk": {"symbols": bad_if(symbols > 0.05), "shouting": bad_if(shouting > 0.1),
-                 "repetition": bad_if(repeated > 0.3), "stutter": bad_if(stutter),
-                 "prose": F.when((symbols < 0.01) & (shouting < 0.02) & (repeated < 0.1) & ~stutter, 0).otherwise(2)},
-        "toxic": {"insults": F.when(insults > 0, 1).when(lang == "en", 0),
-                  "density": F.when(insults > words / 200, 1).when((insults == 0) & (lang == "en"), 0)},
-    }
+    return {"symbols": bad_if(symbols > 0.05), "shouting": bad_if(shouting > 0.1),
+            "repetition": bad_if(repeated > 0.3), "stutter": bad_if(stutter),
+            "prose": F.when((symbols < 0.01) & (shouting < 0.02) & (repeated < 0.1) & ~stutter, 0).otherwise(2)}
+
+
+def toxic_votes() -> dict[str, Column]:
+    """Votes on toxic language, from ``_insults``, ``_words`` and ``lang``: as above, and null
+    can't tell. The insults are English, so their absence says nothing of other languages."""
+    insults, english = F.col("_insults"), F.col("lang") == "en"
+    return {"insults": F.when(insults > 0, 1).when(english, 0),
+            "density": F.when(insults > F.col("_words") / 200, 1).when((insults == 0) & english, 0)}
 
 
 def estimate(patterns: list[tuple[tuple[int | None, ...], int]], rounds: int = 100) -> np.ndarray:
@@ -116,12 +126,14 @@ def train(hashes: np.ndarray, sizes: np.ndarray, bad: np.ndarray, min_documents:
     return vocabulary[common][used], weight[used], bias - float(cut)
 
 
-def tokens(text: Column) -> Column:
-    """The text with runs of punctuation set apart, so that they count as words, and
+def tokens(documents: DataFrame) -> DataFrame:
+    """doc_id and text, with runs of punctuation set apart so that they count as words, and
     a word of its own for each heuristic that finds junk in the text's shape."""
-    text = F.coalesce(text, F.lit(""))
-    shape = [F.when(vote == 1, F.lit(f" \x02{name}")).otherwise("") for name, vote in labellers(text, F.lit(None))["junk"].items()]
-    return F.concat(F.regexp_replace(text, r"([^\p{L}\p{N}\s]+)", " $1 "), *shape)
+    known = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    shape = [F.when(vote == 1, F.lit(f" \x02{name}")).otherwise("")
+             for name, vote in junk_votes().items() if name != "prose"]  # which never finds junk
+    return known.withColumns(measures(F.col("text"))).select("doc_id", F.concat(
+        F.regexp_replace("text", r"([^\p{L}\p{N}\s]+)", " $1 "), *shape).alias("text"))
 
 
 def fit(documents: DataFrame, labels: DataFrame | None = None, training_rows: int = TRAINING_ROWS) -> dict:
@@ -135,8 +147,10 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, training_rows: in
     lang = F.col("lang") if "lang" in documents.columns else F.lit("en")
     known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                              lang.alias("lang"))
-    voted = known.select("doc_id", *[vote.cast("int").alias(f"{aspect}_{name}") for aspect, votes in
-                                     labellers(F.col("text"), F.col("lang")).items() for name, vote in votes.items()])
+    insults = F.regexp_count(F.lower("text"), F.lit(r"\b(" + "|".join(INSULTS) + r")\b"))
+    measured = known.withColumns({**measures(F.col("text")), "_insults": insults})
+    voted = measured.select("doc_id", *[vote.cast("int").alias(f"{aspect}_{name}") for aspect, votes in
+                                        (("junk", junk_votes()), ("toxic", toxic_votes())) for name, vote in votes.items()])
     if labels is not None:
         said = labels.groupBy(F.col("doc_id").alias("_id")).agg(
             F.avg(1 - F.col("quality")).alias("_junk"), F.avg("toxic").alias("_toxic"))
@@ -155,8 +169,8 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, training_rows: in
     sample = {r["doc_id"]: r for r in chosen.collect()}
     voted.unpersist()
     ids = documents.sparkSession.createDataFrame([(i,) for i in sample if i is not None], "_id long")
-    hashed = known.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "left_semi").select(
-        "doc_id", tokens(F.col("text")).alias("text")).mapInArrow(_hash_rows, "doc_id long, words binary").collect()
+    chosen_texts = known.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "left_semi")
+    hashed = tokens(chosen_texts).mapInArrow(_hash_rows, "doc_id long, words binary").collect()
     sets = [np.frombuffer(r["words"], np.uint64) for r in hashed]
     words = np.concatenate([np.empty(0, np.uint64), *sets])
     sizes = np.array([len(x) for x in sets], dtype=np.int64)
@@ -199,5 +213,5 @@ def classify(documents: DataFrame, model: dict, threshold: float = 0.5) -> DataF
                     out.append(pa.array(1 / (1 + np.exp(-np.clip(score, -30, 30)))))
                 good = (out[1].to_numpy() < threshold) & (out[2].to_numpy() < threshold) & (sizes > 0)
                 yield pa.record_batch([*out, pa.array(good)], names=["doc_id", "junk", "toxic", "kept"])
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), tokens(F.col("text")).alias("text")).mapInArrow(
+    return tokens(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).mapInArrow(
         run, "doc_id long, junk double, toxic double, kept boolean")
