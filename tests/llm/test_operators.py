@@ -133,6 +133,20 @@ def test_quality_statistics_match_brute_force(documents, empty):
     assert quality_rules.judge(empty).count() == 0
 
 
+def test_quality_fences_follow_the_habits_of_small_sources(spark):
+    rng = random.Random(11)
+
+    def text(marked):
+        words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(120)]
+        return " ".join(w + "*" if marked and rng.random() < 0.6 else w + "," if rng.random() < 0.1 else w for w in words)
+
+    data = [(k, text(k >= 300), "en", "prose" if k < 303 else "manuals" if k < 363 else f"alone{k}") for k in range(365)]
+    judged = quality_rules.judge(spark.createDataFrame(data, "doc_id long, text string, lang string, source string"))
+    kept = {r.doc_id for r in judged.where("kept").collect()}
+    assert not kept & {300, 301, 302, 363, 364}  # markup in prose, and in sources of one document
+    assert len(kept & set(range(303, 363))) >= 59 and len(kept & set(range(300))) >= 297
+
+
 def test_packing_and_token_files_hold_every_token(spark, documents, empty, tmp_path):
     encode = encoder(tokenizer_file()).encode
     ids = {r[0]: encode([r[1]])[0].tolist() for r in rows()}
