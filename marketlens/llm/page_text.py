@@ -28,10 +28,16 @@ AROUND = {"nav", "footer", "aside", "form", "dialog", "menu"}
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt "
              "s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Start tags that end an open paragraph.
+ENDS_P = set("address article aside blockquote dd details dialog div dl dt fieldset figure footer form h1 h2 h3 h4 h5 "
+             "h6 header hr li main menu nav ol p pre section table ul".split())
 #: Words of class, id and role names that mark such parts in other elements.
-MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|"
-                    r"subscribe|sidebar|menu|nav\w*|breadcrumbs?|comments?|disqus|share|social|related|popup|modal|"
-                    r"footer|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+MARKED = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|"
+                    r"menu|nav\w*|breadcrumbs?|comments?|disqus|share|social|related|popup|modal|footer|complementary|"
+                    r"contentinfo|search", re.I)
+#: Words that may stand beside them in a name. Others, as in has-sidebar, can name what holds the main text too.
+BESIDE = set("area bar bottom box block button buttons container form inner left links list main outer primary right "
+             "secondary section signup site slot top widget".split())
 #: Words of a run that counts, pages that must share it, and their share of the host's pages.
 RUN_WORDS, MIN_PAGES, MIN_SHARE = 8, 5, 0.6
 #: Characters of html whose pages are compared together; larger hosts are dealt out to several tasks.
@@ -39,6 +45,15 @@ GROUP_CHARS = 4_000_000
 BLOCKS = "page_id long, url string, host string, part int, blocks array<string>"
 
 
+def marks(names: str) -> bool:
+    """Whether one of the names, parted by white space, is that of a part around the main text."""
+    for name in names.split():
+        others = [w for w in re.split("[_-]+", name) if w and not MARKED.fullmatch(w)]
+        if all(w.lower() in BESIDE or w.isdigit() for w in others) and len(others) < len(re.findall("[^_-]+", name)):
+            return True
+    return False
+
+
 class BlockParser(HTMLParser):
     """Collects the text blocks of a page outside of what its markup sets apart."""
 
@@ -46,7 +61,8 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[str] = []
         self._text: list[str] = []
-        self._open: list[tuple[str, bool]] = []  # elements, and whether their text is left out
+        # Elements, and whether their text is left out: 0 no, 1 for a class or id, 2 for what they are.
+        self._open: list[tuple[str, int]] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -54,19 +70,42 @@ class BlockParser(HTMLParser):
             self.blocks.append(text)
         self._text = []
 
+    def _end_open(self, tags: tuple[str, ...], around: tuple[str, ...]) -> None:
+        """End the innermost of ``tags``, unless one of ``around`` was opened in it."""
+        for k in range(len(self._open) - 1, -1, -1):
+            if self._open[k][0] in tags:
+                del self._open[k:]
+            elif self._open[k][0] not in around:
+                continue
+            return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_block()
         elif tag == "br":
             self._text.append(" ")
+        if tag in ENDS_P:
+            self._end_open(("p",), ("td", "th", "caption", "button", "object", "template"))
+        if tag == "li":
+            self._end_open(("li",), ("ul", "ol", "menu"))
+        elif tag in ("dt", "dd"):
+            self._end_open(("dt", "dd"), ("dl",))
         if tag in VOID:
             return
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        named = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
+        role = " ".join(v or "" for k, v in attrs if k == "role")
         hidden = any(k == "hidden" for k, _ in attrs)
         within = any(t in ("article", "main") for t, _ in self._open)
-        out = bool(tag in SILENT or tag in AROUND or tag == "header" and not within or hidden
-                   or names and tag not in ("html", "body", "article", "main") and MARKED.search(names))
-        self._open.append((tag, out or bool(self._open and self._open[-1][1])))
+        around = self._open[-1][1] if self._open else 0
+        out = 0
+        if tag in ("article", "main"):
+            # A name is a guess, which the page's main text refutes.
+            around = 0 if around == 1 else around
+        elif tag not in ("html", "body"):
+            out = 2 if marks(role) else int(marks(named))
+        if tag in SILENT or tag in AROUND or tag == "header" and not within or hidden:
+            out = 2
+        self._open.append((tag, max(out, around)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

@@ -220,6 +220,14 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert page_text.shared_blocks([[], []]) == [[], []] and page_text.page_blocks(None) == []
 
 
+def test_class_names_do_not_silence_the_main_text():
+    for name in ("content has-sidebar", "content-sidebar-wrap", "sidebar"):
+        assert page_text.page_blocks(f"<div class='{name}'><main><p>own</main></div>") == ["own"]
+    assert page_text.page_blocks("<div class='content has-sidebar'><p>own</div>") == ["own"]
+    assert page_text.page_blocks("<div><p class='promo'>buy<p>own<ul><li class='ad'>buy<li>two</ul></div>") == ["own", "two"]
+    assert page_text.page_blocks("<div class='site-footer'>f</div><div id='ad-slot-3'>buy</div><nav><main>m</main></nav>") == []
+
+
 def test_weak_labels_reject_junk_and_insults(spark):
     rng = random.Random(5)
     words = [f"word{k}" for k in range(300)]
