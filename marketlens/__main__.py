@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from marketlens.plans import fetch, jobs, news, posts, stages, streams
+from marketlens.plans import jobs, news, posts, stages, streams
 
 QUERIES = {
     **{name: getattr(posts, name) for name in (
@@ -39,8 +39,6 @@ QUERIES = {
         "scored_posts_append", "engaged_scored_posts", "ingest_and_score_run", "jdbc_scan")},
     "incremental_ingest": streams.incremental_ingest,
     "incremental_scoring": streams.incremental_scoring,
-    "search_pages": fetch.search_pages,
-    "url_fetch": fetch.url_fetch,
 }
 
 

@@ -1,9 +1,4 @@
-"""Fetch jobs: the paged post search and the news crawl.
-
-With a live HttpTransport these call the network from executors. Run against
-an input folder they replay the responses landed there (ReplayTransport), so
-the cursor-following and crawl logic runs offline over the real landings.
-"""
+"""The news crawl, which fetches pages from executors through a transport."""
 
 from __future__ import annotations
 
@@ -13,23 +8,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.urls import absolute_link
 from marketlens.operators import news as N
 from marketlens.operators.html import anchors
-from marketlens.session import new_work_path, ship_package
-from marketlens.sources.fetch import ReplayTransport, fetch_search_pages, fetch_urls
-from marketlens.sources.tables import read_table
-
-
-def search_pages(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
-    """Every search request's cursor chain followed and landed, page by page."""
-    requests = read_table(spark, tables_dir, "search_requests")
-    replay = transport is None
-    if replay:
-        transport = ReplayTransport(read_table(spark, tables_dir, "search_responses"),
-                                    ["request_id", "page_no"], attempts=True)
-    try:
-        return fetch_search_pages(spark, requests, transport, new_work_path(spark, "search_landing"))
-    finally:
-        if replay:
-            transport.release()
+from marketlens.session import ship_package
+from marketlens.sources.fetch import fetch_urls
 
 
 def crawl(spark: SparkSession, ranges: DataFrame, archive_transport, article_transport,
@@ -56,17 +36,3 @@ def crawl(spark: SparkSession, ranges: DataFrame, archive_transport, article_tra
         F.lit("article").alias("kind"), "crawl_id", "Dt", "url", "fetched_at", "status", "body", "error")
     articles.write.mode("errorifexists").parquet(f"{landing_dir}/articles")
     return landed.unionByName(spark.read.parquet(f"{landing_dir}/articles"))
-
-
-def url_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each landed crawl re-run over its own day range, replaying its landings."""
-    archive_pages = read_table(spark, tables_dir, "archive_pages")
-    article_pages = read_table(spark, tables_dir, "article_pages")
-    ranges = archive_pages.groupBy("crawl_id").agg(F.min("dt").alias("start"), F.max("dt").alias("end"))
-    archive_t = ReplayTransport(archive_pages.withColumnRenamed("dt", "Dt"), ["crawl_id", "Dt"])
-    article_t = ReplayTransport(article_pages, ["crawl_id", "url"])
-    try:
-        return crawl(spark, ranges, archive_t, article_t, new_work_path(spark, "crawl_landing"))
-    finally:
-        archive_t.release()
-        article_t.release()

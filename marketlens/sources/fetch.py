@@ -4,8 +4,7 @@ A transport turns a DataFrame of requests (key columns plus ``url``) into
 responses: (keys..., url, fetched_at, status, body, error). HttpTransport
 makes live GET requests inside mapInPandas, paced per task so that all tasks
 together stay under the caller's request rate; failures become rows with an
-error text, never exceptions. ReplayTransport answers from responses landed
-earlier, as a join, so the same jobs run offline.
+error text, never exceptions.
 
 Fetching has side effects, so every fetch lands its responses in a table
 before anything reads them: task retries and plan reuse then never repeat a
@@ -22,8 +21,7 @@ import urllib.request
 from itertools import count
 
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -101,49 +99,6 @@ class HttpTransport:
         return requests.repartition(self.partitions).mapInPandas(self._fetch_batches, schema)
 
 
-class ReplayTransport:
-    """Responses landed earlier, matched to requests on ``keys``.
-
-    ``landed`` has the key columns and fetched_at, status, body, error. With
-    ``attempts`` the n-th request for a key gets the n-th landed row in
-    fetched_at order; otherwise every landed row of the key is returned. A
-    request with nothing landed gets one row with null status and an error.
-    """
-
-    def __init__(self, landed: DataFrame, keys: list[str], attempts: bool = False):
-        self.landed = landed
-        self.keys = keys
-        self.attempts = attempts
-        self._prepared = None
-
-    def _answers(self) -> DataFrame:
-        """The landed rows keyed for matching, prepared once and kept."""
-        if self._prepared is None:
-            landed = self.landed
-            if "error" not in landed.columns:
-                landed = landed.withColumn("error", F.lit(None).cast("string"))
-            landed = landed.select(*self.keys, *[f.name for f in RESPONSE_FIELDS])
-            landed = landed.withColumn("body", F.col("body").cast("binary"))
-            if self.attempts:
-                # Attempts of one key are the retries of one request: few rows.
-                order = Window.partitionBy(*self.keys).orderBy("fetched_at", "status", "body")
-                landed = landed.withColumn("attempt", F.row_number().over(order))
-            self._prepared = landed.persist(StorageLevel.MEMORY_AND_DISK)
-        return self._prepared
-
-    def release(self) -> None:
-        """Drop the kept landed rows once the job that replays them is done."""
-        if self._prepared is not None:
-            self._prepared.unpersist()
-            self._prepared = None
-
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        on = list(self.keys) + (["attempt"] if self.attempts else [])
-        joined = requests.join(self._answers(), on, "left")
-        missing = F.col("fetched_at").isNull()
-        return joined.withColumn("error", F.when(missing, F.lit("not landed")).otherwise(F.col("error")))
-
-
 def fetch_urls(requests: DataFrame, transport) -> DataFrame:
     """Responses for every request row (key columns and ``url``)."""
     return transport.fetch(requests)

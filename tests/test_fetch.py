@@ -1,19 +1,18 @@
 """Fetch jobs: cursor following over replayed landings, the HTTP transport on
 local files, and the archive calendar."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import news as N
-from marketlens.plans import fetch as FQ
 from marketlens.plans import posts as Q
 from marketlens.sources.fetch import HttpTransport, fetch_urls
 from marketlens.sources.search import usable_pages
+from tests import replay
 
 
 def test_replayed_search_follows_each_chain_to_its_end(spark, sf0001):
-    landed = FQ.search_pages(spark, sf0001)
+    landed = replay.search_pages(spark, sf0001)
     got = usable_pages(landed).select("request_id", "page_no", "body").collect()
     resume = {r.request_id: r.pages_ok for r in Q.search_resume_points(spark, sf0001).collect()}
     want_pages = {(rid, p) for rid, n in resume.items() for p in range(1, n + 1)}
@@ -48,7 +47,7 @@ def test_archive_serials_and_range_checks(spark):
 
 
 def test_replayed_crawl_relands_every_fetch(spark, sf001):
-    got = FQ.url_fetch(spark, sf001)
+    got = replay.url_fetch(spark, sf001)
     archive = spark.read.parquet(f"{sf001}/archive_pages.parquet")
     landed_archive = got.where((F.col("kind") == "archive") & F.col("fetched_at").isNotNull())
     assert landed_archive.count() == archive.count()
@@ -62,13 +61,18 @@ def test_replayed_crawl_relands_every_fetch(spark, sf001):
 
 
 def test_stopped_search_resumes_where_it_stopped(spark, sf0001, tmp_path):
-    from marketlens.sources.fetch import ReplayTransport, fetch_search_pages
+    from marketlens.sources.fetch import fetch_search_pages
     requests = spark.read.parquet(f"{sf0001}/search_requests.parquet")
     responses = spark.read.parquet(f"{sf0001}/search_responses.parquet")
-    transport = ReplayTransport(responses, ["request_id", "page_no"], attempts=True)
+    transport = replay.ReplayTransport(responses, ["request_id", "page_no"], attempts=True)
     landing = str(tmp_path / "landing")
     fetch_search_pages(spark, requests, transport, landing, max_rounds=3)
     resumed = fetch_search_pages(spark, requests, transport, landing, resume=True)
-    whole = FQ.search_pages(spark, sf0001)
+    whole = replay.search_pages(spark, sf0001)
     assert sorted(usable_pages(resumed).select("request_id", "page_no", "body").collect()) == \
         sorted(usable_pages(whole).select("request_id", "page_no", "body").collect())
+
+
+def test_command_line_offers_no_fetch_without_a_transport():
+    from marketlens.__main__ import QUERIES
+    assert not {"search_pages", "url_fetch"} & set(QUERIES)

@@ -58,9 +58,10 @@ def test_pages_without_posts_count_none_with_ansi_off(spark):
 
 
 def test_search_resumes_after_its_first_round(spark, sf0001, tmp_path):
+    from tests.replay import ReplayTransport
     requests = spark.read.parquet(f"{sf0001}/search_requests.parquet").limit(2)
     responses = spark.read.parquet(f"{sf0001}/search_responses.parquet")
-    transport = fetch.ReplayTransport(responses, ["request_id", "page_no"], attempts=True)
+    transport = ReplayTransport(responses, ["request_id", "page_no"], attempts=True)
     (tmp_path / "landing" / "round=1" / "_temporary").mkdir(parents=True)  # a write that broke off
     landing = str(tmp_path / "landing")
     first = fetch.fetch_search_pages(spark, requests, transport, landing, max_rounds=1)
