@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, jaccard_groups, packing, page_text, quality_rules,
-                            token_files, virtual_slots, warc_bundles, weak_labels)
+from marketlens.llm import (decontamination, jaccard_groups, lexical_search, packing, page_text, quality_rules,
+                            token_files, virtual_slots, warc_bundles, weak_labels, whole_packing)
 from marketlens.llm import repeated_passages as repeats
 from marketlens.llm.tables import WHITE_SPACE
 from marketlens.session import new_work_path
@@ -95,3 +95,14 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.main_text(read_table(spark, tables_dir, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def whole_document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in as few sequences of 4096 tokens as possible, none cut that fits one."""
+    pieces = whole_packing.pack_whole_documents(read_table(spark, tables_dir, "documents"), size=4096, end_id=1)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 20)
