@@ -120,9 +120,9 @@ def _cut_into_pieces(path: str, size: int, end_id: int):
         encode, end = word_encoder(path).encode, np.array([end_id], dtype=ID)
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
         rows, held = [], 0
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(texts)):
+        parts = (batch.slice(k, 512) for batch in batches for k in range(0, batch.num_rows, 512))
+        for docs in parts:
+            for doc_id, ids in zip(docs["doc_id"].to_pylist(), encode(docs["text"].to_pylist())):
                 ids = np.concatenate((ids, end))
                 for piece, start in enumerate(range(0, len(ids), size)):
                     tokens = ids[start:start + size]

@@ -16,9 +16,9 @@ from marketlens.llm.text_hash import mix
 from marketlens.llm.tokens import ID, spread
 
 #: Distinct words whose ids a Python worker remembers (about 40 bytes each).
-MAX_WORDS = 2_000_000
+MAX_WORDS = 1_000_000
 #: Bytes of text whose words are looked up together.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: A letter or digit ends its token before a full stop or comma, so a cut there changes nothing.
 _STOP = re.compile(rb"(?<=[a-z0-9])(?=[.,])")
 _MASKS = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
@@ -49,9 +49,10 @@ class WordEncoder:
 
     def _ids_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in order, and how many each has."""
-        groups = [self._mark.join(words[k:k + 100]) + self._mark for k in range(0, len(words), 100)]
-        encoded = self._tokenizer.encode_batch_fast([g.decode() for g in groups], add_special_tokens=False)
-        ids = np.concatenate([np.empty(0, ID), *[np.array(e.ids, dtype=ID) for e in encoded]])
+        groups = (self._mark.join(words[k:k + 100]) + self._mark for k in range(0, len(words), 100))
+        # One group at a time: the library's own records of a token take far more memory than its id.
+        ids = np.concatenate([np.empty(0, ID), *[np.array(self._tokenizer.encode_batch_fast(
+            [g.decode()], add_special_tokens=False)[0].ids, dtype=ID) for g in groups]])
         marks = np.flatnonzero(ids == self._mark_id)
         return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
 
