@@ -3,7 +3,7 @@ article, its text blocks, and the cleaned synopsis and body."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import body_fallback, drop_blank, synopsis_clean
@@ -29,12 +29,15 @@ def page_anchors(archive_pages: DataFrame) -> DataFrame:
         F.col("_x.href").alias("href"), F.col("_x.n_attrs").alias("n_attrs"))
 
 
-def market_links(anchors_df: DataFrame, include: str = MARKET_PATH,
-                 exclude: str = RECOS_PATH) -> DataFrame:
-    """Anchors whose href contains ``include`` but not ``exclude`` and that have
-    exactly one attribute; repeats are kept."""
-    return anchors_df.where(F.col("href").contains(include) & ~F.col("href").contains(exclude)
-                            & (F.col("n_attrs") == 1))
+def is_market_link(href: Column, n_attrs: Column, include: str = MARKET_PATH,
+                   exclude: str = RECOS_PATH) -> Column:
+    """An href that contains ``include`` but not ``exclude``, on an anchor with exactly one attribute."""
+    return href.contains(include) & ~href.contains(exclude) & (n_attrs == 1)
+
+
+def market_links(anchors_df: DataFrame) -> DataFrame:
+    """Anchors that point to market stories; repeats are kept."""
+    return anchors_df.where(is_market_link(F.col("href"), F.col("n_attrs")))
 
 
 def in_days(df: DataFrame, col: str, days: tuple[str, str]) -> DataFrame:
@@ -49,17 +52,20 @@ def archive_links(archive_pages: DataFrame, days: tuple[str, str] = ARCHIVE_DAYS
     return links.select(F.col("dt").alias("Dt"), absolute_link(F.col("href"), base).alias("href"))
 
 
-def chosen_fetches(article_pages: DataFrame) -> DataFrame:
-    """The fetch of each url that counts: latest fetched_at, ties larger fetch_id.
+def chosen_articles(article_pages: DataFrame) -> DataFrame:
+    """Per url, the fetch that counts (latest fetched_at, ties larger fetch_id):
+    url, fetch_id, fetched (it succeeded) and ``news``, its non-blank text
+    blocks, null unless fetched.
 
-    max_by keeps one candidate per url per partition before the shuffle, so a
-    url fetched many times moves once per partition.
+    Blocks are extracted before the fetch is chosen, so page bodies never leave
+    the task that reads them, and each page is parsed once.
     """
-    best = (article_pages.groupBy("url")
-            .agg(F.max_by(F.struct("fetch_id", "status", "body"),
-                          F.struct("fetched_at", "fetch_id")).alias("_f")))
-    return best.select("url", F.col("_f.fetch_id").alias("fetch_id"),
-                       F.col("_f.status").alias("status"), F.col("_f.body").alias("body"))
+    ok = F.coalesce((F.col("status") == 200) & F.col("body").isNotNull(), F.lit(False))
+    texts = article_pages.select("url", "fetched_at", "fetch_id", ok.alias("fetched"),
+                                 drop_blank(text_blocks(F.when(ok, F.col("body")))).alias("news"))
+    best = texts.groupBy("url").agg(F.max_by(F.struct("fetch_id", "fetched", "news"),
+                                             F.struct("fetched_at", "fetch_id")).alias("_f"))
+    return best.select("url", "_f.fetch_id", "_f.fetched", "_f.news")
 
 
 def article_blocks(article_pages: DataFrame) -> DataFrame:
@@ -92,28 +98,73 @@ def clean_columns(blocks_df: DataFrame, col: str = "blocks") -> DataFrame:
             .withColumn("News", body_fallback(F.col("_blocks"), F.col("Synopsis"))).drop("_blocks"))
 
 
-def raw_articles(links: DataFrame, article_pages: DataFrame,
-                 with_fetched: bool = False) -> DataFrame:
+def raw_articles(links: DataFrame, article_pages: DataFrame) -> DataFrame:
     """Every link with the non-blank blocks of its chosen article fetch; an
     empty array when the article was not fetched or the fetch failed.
+    AQE splits a link side skewed on one url."""
+    articles = chosen_articles(article_pages).where("fetched").select("url", "news")
+    joined = links.join(articles, links["href"] == articles["url"], "left")
+    return joined.select("Dt", "href", F.coalesce("news", F.array().cast("array<string>")).alias("news"))
+
+
+def linked_articles(links: DataFrame, article_pages: DataFrame) -> DataFrame:
+    """One row per linked url: href, n_links, days (how often each day links it),
+    fetched and the article's non-blank blocks ``news``, null unless fetched.
 
-    Blocks are extracted once per url, before the join; AQE splits a link
-    side skewed on one url.
+    However often a story is linked, its text is joined, cleaned and scored once;
+    ``per_link`` gives every link its row again. ``days`` holds at most one entry
+    per archive day.
     """
-    chosen = fetched_ok(chosen_fetches(article_pages))
-    blocks = chosen.select(F.col("url").alias("_url"),
-                           drop_blank(text_blocks(F.col("body"))).alias("_news"))
-    joined = links.join(blocks, links["href"] == blocks["_url"], "left")
-    cols = ["Dt", "href", F.coalesce(F.col("_news"), F.array().cast("array<string>")).alias("news")]
-    if with_fetched:
-        cols.append(F.col("_url").isNotNull().alias("fetched"))
-    return joined.select(*cols)
+    listed = (links.groupBy("href", "Dt").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("href").agg(F.sum("n").alias("n_links"), F.collect_list(F.struct("Dt", "n")).alias("days")))
+    articles = chosen_articles(article_pages).where("fetched").select("url", "fetched", "news")
+    return (listed.join(articles, listed["href"] == articles["url"], "left")
+            .select("href", "n_links", "days", F.coalesce("fetched", F.lit(False)).alias("fetched"), "news"))
+
+
+def link_counts() -> list[Column]:
+    """Aggregates over ``linked_articles``: links, those with a fetched article, and those in the corpus."""
+    def links_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n_links"))), F.lit(0))
+
+    return [links_where(F.lit(True)).alias("links"), links_where(F.col("fetched")).alias("articles"),
+            links_where(F.size("news") > 0).alias("corpus")]
+
+
+def per_link(articles: DataFrame) -> DataFrame:
+    """A row with Dt for every link of each article of ``linked_articles``."""
+    rest = [c for c in articles.columns if c not in ("days", "n_links")]
+    return (articles.select(F.explode("days").alias("_d"), *rest)
+            .select("_d.Dt", *rest, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_d.n"))).alias("_k")).drop("_k"))
+
+
+def linked_corpus(articles: DataFrame) -> DataFrame:
+    """Cleaned Synopsis and News of the linked articles that have a block."""
+    return clean_columns(nonempty(articles, "news"), "news").select("href", "n_links", "days", "Synopsis", "News")
 
 
 def news_corpus(links: DataFrame, article_pages: DataFrame) -> DataFrame:
     """Dt, href, Synopsis, News for every link whose article has a block."""
-    arts = nonempty(raw_articles(links, article_pages), "news")
-    return clean_columns(arts, "news").select("Dt", "href", "Synopsis", "News")
+    return per_link(linked_corpus(linked_articles(links, article_pages)))
+
+
+def fetch_queue(links: DataFrame, article_pages: DataFrame, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """Links that were never fetched successfully, each once: ``keys``, first_dt
+    (the first day that lists it), attempts so far, and last_status and
+    last_error of the latest one.
+
+    ``links`` has the keys and Dt; repeats add nothing. Both sides are reduced to
+    one row per key before they meet, and page bodies are only tested for null.
+    """
+    wanted = links.groupBy(*keys).agg(F.min("Dt").alias("first_dt"))
+    ok = F.coalesce((F.col("status") == 200) & F.col("body").isNotNull(), F.lit(False))
+    latest = F.struct(*[c for c in ("fetched_at", "fetch_id") if c in article_pages.columns])
+    tried = article_pages.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("attempts"), F.bool_or(ok).alias("_done"),
+        F.max_by(F.struct("status", "error"), latest).alias("_last"))
+    return (wanted.join(tried, list(keys), "left").where(~F.coalesce("_done", F.lit(False)))
+            .select(*keys, "first_dt", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+                    F.col("_last.status").alias("last_status"), F.col("_last.error").alias("last_error")))
 
 
 def crawl_failures(archive_pages: DataFrame, article_pages: DataFrame) -> DataFrame:

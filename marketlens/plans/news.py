@@ -117,13 +117,26 @@ def crawl_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "article_pages"))
 
 
+def article_fetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market stories the archive lists that no crawl has fetched yet, with the
+    attempts made so far: what a crawl still has to do."""
+    links = N.market_links(N.page_anchors(_archive(spark, tables_dir))).select(
+        F.col("dt").alias("Dt"), absolute_link(F.col("href")).alias("url"))
+    return N.fetch_queue(links, _articles(spark, tables_dir))
+
+
+def _linked_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    links = N.archive_links(_archive(spark, tables_dir))
+    return N.linked_corpus(N.linked_articles(links, _articles(spark, tables_dir)))
+
+
 def news_sentiment(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
-    """Class ranking, rounded label scores and label of every corpus body."""
+    """Class ranking, rounded label scores and label of every corpus body.
+    An article is scored once, however many links it has."""
     labels = model_labels(read_table(spark, tables_dir, "model_classes"), NEWS_MODEL)
-    corpus = news_corpus(spark, tables_dir)
-    return with_scores(corpus, "News", model or StandInModel(), labels, mask=False,
-                       wanted=("ranking", "scores", "label")) \
-        .select("Dt", "href", "News", "ranking", "scores", "label")
+    scored = with_scores(_linked_corpus(spark, tables_dir), "News", model or StandInModel(), labels, mask=False,
+                         wanted=("ranking", "scores", "label"))
+    return N.per_link(scored).select("Dt", "href", "News", "ranking", "scores", "label")
 
 
 # ---- CSV ---------------------------------------------------------------
@@ -148,15 +161,8 @@ def write_corpus(spark: SparkSession, tables_dir: str, path: str | None = None)
     pages = N.fetched_ok(N.in_days(_archive(spark, tables_dir), "dt", N.ARCHIVE_DAYS))
     links = N.market_links(N.page_anchors(pages)).select(
         F.col("dt").alias("Dt"), absolute_link(F.col("href")).alias("href"))
-    arts = N.raw_articles(links, _articles(spark, tables_dir), with_fetched=True)
-    arts = arts.observe(
-        obs,
-        F.count(F.lit(1)).alias("links"),
-        F.count_if(F.col("fetched")).alias("articles"),
-        F.count_if(F.size("news") > 0).alias("corpus"),
-    )
-    corpus = N.clean_columns(N.nonempty(arts.drop("fetched"), "news"), "news") \
-        .select("Dt", "href", "Synopsis", "News")
+    arts = N.linked_articles(links, _articles(spark, tables_dir)).observe(obs, *N.link_counts())
+    corpus = N.per_link(N.linked_corpus(arts)).select("Dt", "href", "Synopsis", "News")
     write_csv(corpus, target)
     counts = dict(obs.get)
     counts["archive_pages"] = pages.select("fetch_id").count()
@@ -237,8 +243,8 @@ def news_sentiment_by_day(spark: SparkSession, tables_dir: str, model=None) -> D
     """Per archive day and news label: corpus articles and their mean top-class
     probability (unrounded), the daily news sentiment series."""
     labels = model_labels(read_table(spark, tables_dir, "model_classes"), NEWS_MODEL)
-    scored = with_scores(news_corpus(spark, tables_dir), "News", model or StandInModel(), labels,
+    scored = with_scores(_linked_corpus(spark, tables_dir), "News", model or StandInModel(), labels,
                          mask=False, wanted=("probs", "label"))
-    return (scored.groupBy("Dt", "label")
+    return (N.per_link(scored.drop("News", "Synopsis")).groupBy("Dt", "label")
             .agg(F.count(F.lit(1)).alias("n_articles"),
                  F.avg(F.array_max("probs")).alias("mean_top_prob")))

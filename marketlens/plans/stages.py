@@ -8,45 +8,52 @@ from pyspark.sql import functions as F
 from marketlens.functions.urls import absolute_link
 from marketlens.operators import news as N
 from marketlens.operators import posts as P
+from marketlens.operators.html import anchors
 from marketlens.session import ship_package
-from marketlens.sources.search import usable_pages
+from marketlens.sources.search import PAGE_KEY, count_items, is_usable, parse_body
 from marketlens.sources.tables import read_table
 
-STAGES = ("landed_pages", "usable_pages", "posts", "archive_pages", "links", "articles",
-          "corpus", "tier_a", "tier_b")
+
+def post_counts(responses: DataFrame) -> DataFrame:
+    """One row: landed_pages, usable_pages and posts, from one pass over the responses."""
+    usable = is_usable(F.col("status"), F.col("body"))
+    pages = (responses.groupBy(*PAGE_KEY)
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.when(usable, F.struct("fetched_at", "body"))).alias("_first"))
+             .select("n", F.col("_first").isNotNull().alias("usable"), parse_body(F.col("_first.body")).alias("doc")))
+    return pages.agg(F.sum("n").alias("landed_pages"), F.count_if("usable").alias("usable_pages"),
+                     F.sum(count_items("doc.data")).alias("posts"))
+
+
+def news_counts(archive_pages: DataFrame, article_pages: DataFrame) -> DataFrame:
+    """One row: archive_pages, links, articles and corpus; every page is parsed once.
+
+    Pages without links go on as rows with a null link, so that they count."""
+    found = F.filter(anchors(F.col("body")), lambda a: N.is_market_link(a["href"], a["n_attrs"]))
+    pages = N.fetched_ok(N.in_days(archive_pages, "dt", N.ARCHIVE_DAYS))
+    links = (pages.select(found.alias("links")).select(F.posexplode_outer("links").alias("pos", "link"))
+             .groupBy(absolute_link(F.col("link.href")).alias("href"))
+             .agg(F.count("link").alias("n_links"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("pages")))
+    articles = N.chosen_articles(article_pages).where("fetched")
+    return (links.join(articles, links["href"] == articles["url"], "left")
+            .agg(F.sum("pages").alias("archive_pages"), *N.link_counts()))
+
+
+def tier_counts(posts: DataFrame) -> DataFrame:
+    """One row: stored posts of tier_a and tier_b."""
+    return P.engagement_tiers(posts).agg(F.count_if(F.col("tier") == "A").alias("tier_a"),
+                                         F.count_if(F.col("tier") == "B").alias("tier_b"))
+
+
+def _as_rows(counts: DataFrame) -> DataFrame:
+    pairs = [c for name in counts.columns for c in (F.lit(name), F.coalesce(name, F.lit(0)).cast("bigint"))]
+    return counts.select(F.stack(F.lit(len(counts.columns)), *pairs).alias("stage", "n"))
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per stage with its row count n; every stage present, 0 when empty.
-
-    Each count is a global aggregate that Spark computes partially per task, so
-    only one row per task reaches the final reduce.
-    """
+    Each source is read once."""
     ship_package(spark)
-    responses = read_table(spark, tables_dir, "search_responses")
-    pages = usable_pages(responses)
-    landed = responses.agg(F.count(F.lit(1)).alias("landed_pages"))
-    usable = pages.agg(F.count(F.lit(1)).alias("usable_pages"),
-                       F.sum(F.coalesce(F.size("doc.data"), F.lit(0))).alias("posts"))
-    archive = N.fetched_ok(N.in_days(read_table(spark, tables_dir, "archive_pages"), "dt",
-                                     N.ARCHIVE_DAYS))
-    n_archive = archive.agg(F.count(F.lit(1)).alias("archive_pages"))
-    links = N.market_links(N.page_anchors(archive)).select(
-        F.col("dt").alias("Dt"), absolute_link(F.col("href")).alias("href"))
-    arts = N.raw_articles(links, read_table(spark, tables_dir, "article_pages"), with_fetched=True)
-    news = arts.agg(F.count(F.lit(1)).alias("links"),
-                    F.count_if(F.col("fetched")).alias("articles"),
-                    F.count_if(F.size("news") > 0).alias("corpus"))
-    tiers = P.engagement_tiers(read_table(spark, tables_dir, "raw_posts")).agg(
-        F.count_if(F.col("tier") == "A").alias("tier_a"),
-        F.count_if(F.col("tier") == "B").alias("tier_b"))
-    parts = {"landed_pages": landed, "usable_pages": usable, "posts": usable,
-             "archive_pages": n_archive, "links": news, "articles": news, "corpus": news,
-             "tier_a": tiers, "tier_b": tiers}
-    rows = [parts[s].select(F.lit(s).alias("stage"),
-                            F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias("n"))
-            for s in STAGES]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    posts = post_counts(read_table(spark, tables_dir, "search_responses"))
+    news = news_counts(read_table(spark, tables_dir, "archive_pages"), read_table(spark, tables_dir, "article_pages"))
+    tiers = tier_counts(read_table(spark, tables_dir, "raw_posts"))
+    return _as_rows(posts).unionByName(_as_rows(news)).unionByName(_as_rows(tiers))

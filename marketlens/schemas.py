@@ -80,6 +80,18 @@ FETCHES = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# Archive and article pages as a crawl lands them.
+CRAWLED_PAGES = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("Dt", T.DateType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.BinaryType()),
+    T.StructField("error", T.StringType()),
+])
+
 # The cleaned news corpus as written to CSV.
 NEWS_CORPUS = T.StructType([
     T.StructField("Dt", T.DateType()),

@@ -24,11 +24,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from marketlens.functions.times import search_start_text
 from marketlens.functions.urls import search_url, with_cursor
 from marketlens.sources.search import is_usable, parse_body, resume_points
+from marketlens.sources.tables import path_exists
 
 RESPONSE_FIELDS = [
     T.StructField("fetched_at", T.TimestampNTZType()),
@@ -73,7 +73,10 @@ class HttpTransport:
                 # Non-HTTP URLs (file:) have no status; reaching the body is success.
                 return now, resp.status or 200, resp.read(), None
         except urllib.error.HTTPError as exc:
-            return now, exc.code, exc.read(), None
+            try:
+                return now, exc.code, exc.read(), None
+            except Exception as broken:
+                return now, exc.code, None, f"{type(broken).__name__}: {broken}"
         except Exception as exc:
             return now, None, None, f"{type(exc).__name__}: {exc}"
 
@@ -151,13 +154,10 @@ def fetch_search_pages(spark: SparkSession, requests: DataFrame, transport,
                       with_fields=False).alias("base")
     schema = landed_search_schema()
     first_round, earlier = 0, None
-    if resume:
-        try:
-            earlier = spark.read.schema(schema).parquet(landing_dir)
-            last = earlier.agg(F.max("round")).first()[0]
-            first_round = 0 if last is None else last + 1
-        except AnalysisException:
-            earlier = None
+    if resume and path_exists(spark, landing_dir):
+        earlier = spark.read.schema(schema).parquet(landing_dir)
+        last = earlier.agg(F.max("round")).first()[0]
+        first_round = 0 if last is None else last + 1
     if earlier is None or first_round == 0:
         frontier = requests.select("request_id", F.lit(1).alias("page_no"), F.lit(1).alias("attempt"),
                                    F.lit(None).cast("string").alias("token"), base)

@@ -1,11 +1,14 @@
 """Fetch jobs: cursor following over replayed landings, the HTTP transport on
 local files, and the archive calendar."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import news as N
 from marketlens.plans import posts as Q
+from marketlens.plans.fetch import crawl
 from marketlens.sources.fetch import HttpTransport, fetch_urls
 from marketlens.sources.search import usable_pages
 from tests import replay
@@ -76,3 +79,35 @@ def test_stopped_search_resumes_where_it_stopped(spark, sf0001, tmp_path):
 def test_command_line_offers_no_fetch_without_a_transport():
     from marketlens.__main__ import QUERIES
     assert not {"search_pages", "url_fetch"} & set(QUERIES)
+
+
+def test_stopped_crawl_goes_on_with_what_is_missing(spark, tmp_path):
+    site = "https://markets-daily.example"
+    asked = []
+
+    class Site:
+        """Made-up pages; a URL in ``down`` fails."""
+
+        def __init__(self, pages, down=()):
+            self.pages, self.down = pages, down
+
+        def fetch(self, requests):
+            rows = requests.collect()
+            asked.append(sorted(r.url for r in rows))
+            out = [(r.crawl_id, r.Dt, r.url, dt.datetime(2024, 1, 5, 0, len(asked)),
+                    *((None, None, "timeout") if r.url in self.down else (200, self.pages(r.url), None))) for r in rows]
+            return spark.createDataFrame(out, "crawl_id long, Dt date, url string, fetched_at timestamp_ntz, "
+                                              "status int, body binary, error string")
+
+    days = [r.url for r in N.archive_calendar(spark, "2024-01-01", "2024-01-02").orderBy("Dt").collect()]
+    links = {days[0]: b"<a href='/markets/a'>x</a><a href='/markets/b'>x</a>", days[1]: b"<a href='/markets/c'>x</a>"}
+    ranges = spark.createDataFrame([(1, "2024-01-01", "2024-01-02")], "crawl_id long, start string, end string")
+    article = Site(lambda url: b"text", down=[site + "/markets/b"])
+    landing = str(tmp_path / "crawl")
+    crawl(spark, ranges, Site(links.get, down=[days[1]]), article, landing)
+    assert asked == [days, [site + "/markets/a", site + "/markets/b"]]
+    landed = crawl(spark, ranges, Site(links.get), article, landing)
+    assert asked[2:] == [[days[1]], [site + "/markets/b", site + "/markets/c"]]
+    assert landed.count() == 7  # failures stay as rows
+    crawl(spark, ranges, Site(links.get), article, landing, max_attempts=2)
+    assert asked[4:] == [[], []]

@@ -2,14 +2,17 @@
 independent regex reading of the HTML."""
 
 import datetime as dt
+import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import news as N
+from marketlens.operators.scoring import StandInModel
 from marketlens.plans import news as Q
-from marketlens.plans.posts import posts_flatten
 from marketlens.plans import news_sql as S
+from marketlens.plans.stages import stage_counts
 from marketlens.schemas import NEWS_CORPUS
 from marketlens.sources.csv import read_csv, write_csv
 from tests import brute_html as B
@@ -104,23 +107,25 @@ def test_blocks_match_brute_force(spark, request, folder):
     assert got == _brute_blocks(articles)
 
 
+def _brute_links(page):
+    return ["https://markets-daily.example" + href
+            for href, n in B.anchors(bytes(page.body).decode("utf-8", "replace"))
+            if href is not None and "/markets" in href and "/markets/stocks/recos" not in href and n == 1]
+
+
+def _brute_chosen(articles):
+    return {r.url: r for r in sorted(articles, key=lambda r: (r.fetched_at, r.fetch_id))}
+
+
 def _brute_corpus(spark, tables):
     archive = spark.read.parquet(f"{tables}/archive_pages.parquet").collect()
-    articles = spark.read.parquet(f"{tables}/article_pages.parquet").collect()
-    chosen = {}
-    for r in articles:
-        key = (r.fetched_at, r.fetch_id)
-        if r.url not in chosen or key > chosen[r.url][0]:
-            chosen[r.url] = (key, r)
+    chosen = _brute_chosen(spark.read.parquet(f"{tables}/article_pages.parquet").collect())
     out = Counter()
     for r in archive:
         if r.status != 200 or r.body is None or not (dt.date(2012, 1, 1) <= r.dt <= dt.date(2024, 5, 31)):
             continue
-        for href, n in B.anchors(bytes(r.body).decode("utf-8", "replace")):
-            if href is None or "/markets" not in href or "/markets/stocks/recos" in href or n != 1:
-                continue
-            url = "https://markets-daily.example" + href
-            art = chosen.get(url, (None, None))[1]
+        for url in _brute_links(r):
+            art = chosen.get(url)
             if art is None or art.status != 200 or art.body is None:
                 continue
             bs = B.nonblank(B.blocks(bytes(art.body).decode("utf-8", "replace")))
@@ -177,13 +182,96 @@ def test_crawl_failures_sql(spark, request, folder, duck):
                      S.CRAWL_FAILURES_SQL)
 
 
-def test_stage_counts_cover_all_stages(spark, sf001):
-    from marketlens.plans.stages import STAGES, stage_counts
-    got = {r.stage: r.n for r in stage_counts(spark, sf001).collect()}
-    assert set(got) == set(STAGES)
-    assert got["corpus"] == Q.news_corpus(spark, sf001).count()
-    assert got["links"] == Q.archive_links(spark, sf001).count()
-    assert got["posts"] == posts_flatten(spark, sf001).count()
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stage_counts_match_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    archive, articles, responses, posts = (spark.read.parquet(f"{tables}/{name}.parquet").collect() for name in (
+        "archive_pages", "article_pages", "search_responses", "raw_posts"))
+    usable = {}
+    for r in sorted(responses, key=lambda r: (r.fetched_at, r.body)):
+        try:
+            body = json.loads(r.body) if r.status == 200 else None
+        except ValueError:
+            continue
+        if isinstance(body, dict):
+            usable.setdefault((r.request_id, r.page_no), body)
+    pages = [r for r in archive if r.status == 200 and r.body is not None
+             and r.dt is not None and dt.date(2012, 1, 1) <= r.dt <= dt.date(2024, 5, 31)]
+    links = [url for r in pages for url in _brute_links(r)]
+    chosen = _brute_chosen(articles)
+    fetched = [chosen[u] for u in links if u in chosen and chosen[u].status == 200 and chosen[u].body is not None]
+    tier_a = sum(bool(p.verified) and p.like_cnt >= 10 for p in posts)
+    want = {"landed_pages": len(responses), "usable_pages": len(usable),
+            "posts": sum(len(b.get("data") or []) for b in usable.values()), "archive_pages": len(pages),
+            "links": len(links), "articles": len(fetched), "corpus": sum(_brute_corpus(spark, tables).values()),
+            "tier_a": tier_a, "tier_b": sum(p.like_cnt >= 100 for p in posts if not (p.verified and p.like_cnt >= 10))}
+    got = stage_counts(spark, tables)
+    assert {r.stage: r.n for r in got.collect()} == want
+    assert got.count() == 9
+
+
+def test_stage_counts_of_empty_tables_are_zero(spark, sf0001, tmp_path):
+    for name in ("archive_pages", "article_pages", "search_responses", "raw_posts"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = stage_counts(spark, str(tmp_path)).collect()
+    assert len(got) == 9 and all(r.n == 0 for r in got)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_article_columns_match_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    want = {}
+    for fetch_id, found in _brute_blocks(spark.read.parquet(f"{tables}/article_pages.parquet").collect()).items():
+        if B.nonblank(found):
+            want[fetch_id] = (B.nonblank(found) + [None])[:2]
+    got = {r.fetch_id: [r.Synopsis, r.News] for r in Q.article_columns(spark, tables).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fetch_queue_matches_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    first, tries = {}, {}
+    for r in spark.read.parquet(f"{tables}/archive_pages.parquet").collect():
+        if r.status == 200 and r.body is not None:
+            for url in _brute_links(r):
+                first[url] = min(first.get(url, r.dt), r.dt)
+    for r in spark.read.parquet(f"{tables}/article_pages.parquet").collect():
+        tries.setdefault(r.url, []).append((r.fetched_at, r.fetch_id, r.status, r.error, r.body is not None))
+    want = set()
+    for url, day in first.items():
+        made = tries.get(url, [])
+        if not any(status == 200 and body for *_, status, _e, body in made):
+            last = max(made, key=lambda t: t[:2]) if made else (None,) * 5
+            want.add((url, day, len(made), last[2], last[3]))
+    got = Q.article_fetch_queue(spark, tables).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_fetch_queue_is_empty_once_everything_was_fetched(spark):
+    page = b"<a href='/markets/a'>x</a><a href='/markets/a'>x</a><a href='/markets/b'>x</a>"
+    links = N.market_links(N.page_anchors(_fetches(spark, [(1, 1, dt.date(2024, 1, 1), T0, 200, page, None)]))) \
+        .selectExpr("dt as Dt", "href as url")
+    tried = [(1, 1, "/markets/a", T0, 429, b"slow", None), (2, 1, "/markets/a", T0, None, None, "timeout")]
+    queue = N.fetch_queue(links, _fetches(spark, tried, "article")).collect()
+    assert sorted((r.url, r.attempts, r.last_status, r.last_error) for r in queue) == [
+        ("/markets/a", 2, None, "timeout"), ("/markets/b", 0, None, None)]
+    done = tried + [(3, 2, "/markets/a", T0, 200, b"", None), (4, 2, "/markets/b", T0, 200, b"x", None)]
+    assert N.fetch_queue(links, _fetches(spark, done, "article")).count() == 0
+
+
+def test_each_article_is_scored_once_and_no_page_body_is_shuffled(spark, sf001):
+    seen = spark.sparkContext.accumulator(0)
+
+    class CountingModel(StandInModel):
+        def logits(self, text):
+            return F.udf(lambda t: seen.add(1) or [0.0, 1.0, 2.0], "array<double>").asNondeterministic()(text)
+
+    scored = Q.news_sentiment(spark, sf001, CountingModel())
+    links = [r.href for r in scored.collect()]
+    assert seen.value == len(set(links)) < len(links)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert all("body" not in line for line in plan.splitlines() if "Join" in line or "Aggregate" in line)
 
 
 @pytest.mark.parametrize("folder,duck", [("sf001", "duck001"), ("odd", "duck_odd")])
