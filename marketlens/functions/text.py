@@ -83,3 +83,10 @@ def body_fallback(blocks: Column, synopsis: Column | None = None) -> Column:
 def contains_phrase(text: Column, phrase: str) -> Column:
     """Case-insensitive substring match, as the search service applies a phrase."""
     return F.lower(text).contains(phrase.lower())
+
+
+def ticker_mentions(text: Column) -> Column:
+    """Tickers mentioned in a text, in upper case and each once: '$' and one to six
+    ASCII letters, with no letter, digit, '_' or '$' touching them."""
+    found = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9_$])\$([A-Za-z]{1,6})(?![A-Za-z0-9_$])"), F.lit(1))
+    return F.array_distinct(F.transform(found, F.upper))

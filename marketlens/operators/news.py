@@ -98,6 +98,14 @@ def clean_columns(blocks_df: DataFrame, col: str = "blocks") -> DataFrame:
             .withColumn("News", body_fallback(F.col("_blocks"), F.col("Synopsis"))).drop("_blocks"))
 
 
+def latest_articles(article_pages: DataFrame) -> DataFrame:
+    """url, fetch_id, Synopsis and News of each url's latest fetch that has text (ties: larger fetch_id)."""
+    texts = nonempty(fetched_ok(article_pages).select(
+        "url", "fetched_at", "fetch_id", drop_blank(text_blocks(F.col("body"))).alias("news")), "news")
+    best = texts.groupBy("url").agg(F.max_by(F.struct("fetch_id", "news"), F.struct("fetched_at", "fetch_id")).alias("_f"))
+    return clean_columns(best.select("url", "_f.fetch_id", "_f.news"), "news")
+
+
 def raw_articles(links: DataFrame, article_pages: DataFrame) -> DataFrame:
     """Every link with the non-blank blocks of its chosen article fetch; an
     empty array when the article was not fetched or the fetch failed.

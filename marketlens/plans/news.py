@@ -13,10 +13,11 @@ from marketlens.functions.text import body_normalize, synopsis_clean
 from marketlens.functions.urls import NEWS_SITE, absolute_link
 from marketlens.operators import news as N
 from marketlens.operators.scoring import NEWS_MODEL, StandInModel, model_labels, with_scores
+from marketlens.operators.summaries import summarize
 from marketlens.schemas import NEWS_CORPUS
 from marketlens.session import new_work_path, ship_package
 from marketlens.sources.csv import read_csv, write_csv
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, written
 
 log = logging.getLogger(__name__)
 
@@ -139,6 +140,12 @@ def news_sentiment(spark: SparkSession, tables_dir: str, model=None) -> DataFram
     return N.per_link(scored).select("Dt", "href", "News", "ranking", "scores", "label")
 
 
+def news_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every news article summarized by its three most telling sentences."""
+    articles = N.latest_articles(_articles(spark, tables_dir)).select("url", "fetch_id", F.col("News").alias("text"))
+    return summarize(written(articles, "article-texts"))
+
+
 # ---- CSV ---------------------------------------------------------------
 
 @dataclass

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import WHITESPACE, mask_text
+from marketlens.functions.text import WHITESPACE, mask_text, ticker_mentions
 from marketlens.functions.times import search_start_text, utc_seconds
 from marketlens.functions.urls import search_url
 from marketlens.operators import posts as P
@@ -346,6 +346,23 @@ def daily_sentiment(spark: SparkSession, tables_dir: str, model=None) -> DataFra
                  F.sum(F.col("retweet_cnt").cast("bigint")).alias("retweets")))
 
 
+def ticker_sentiment(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
+    """Per creation day, ticker and polarity: posts that mention the ticker, with
+    their likes and retweets. Each post counts once, as it was stored last, and
+    only posts that mention a ticker are scored."""
+    raw = _raw(spark, tables_dir)
+    latest = (raw.groupBy("tweet_id")
+              .agg(F.max_by(F.struct("created_at", "tweet", "like_cnt", "retweet_cnt"), "id").alias("_l"))
+              .select("_l.*"))
+    mentioning = latest.withColumn("tickers", ticker_mentions(F.col("tweet"))).where(F.size("tickers") > 0)
+    scored = label_posts(mentioning, model or StandInModel(), _labels(spark, tables_dir))
+    return (scored.select(F.to_date("created_at").alias("dt"), F.explode("tickers").alias("ticker"), "polarity",
+                          "like_cnt", "retweet_cnt")
+            .groupBy("dt", "ticker", "polarity")
+            .agg(F.count(F.lit(1)).alias("posts"), F.sum(F.col("like_cnt").cast("bigint")).alias("likes"),
+                 F.sum(F.col("retweet_cnt").cast("bigint")).alias("retweets")))
+
+
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author and creation day: posts, likes and retweets, each post once
     with its latest stored row (highest id), and the author's verified flag

@@ -327,6 +327,22 @@ SELECT CAST(created_at AS DATE) AS day, top AS polarity, count(*) AS n_posts,
 FROM labelled GROUP BY ALL
 """
 
+# A mention is a whole run of letters, digits, '_' and '$'.
+TICKER_SENTIMENT_SQL = "WITH " + _labels("post-sentiment-base") + f"""
+latest AS (SELECT * FROM raw_posts QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY id DESC) = 1),
+src AS (SELECT *, {_mask('tweet')} AS t FROM latest),
+""" + _STANDIN.strip() + """,
+mentions AS (
+  SELECT created_at, top, like_cnt, retweet_cnt,
+         unnest(list_distinct([upper(substr(r, 2)) FOR r IN regexp_split_to_array(tweet, '[^A-Za-z0-9_$]+')
+                               IF regexp_full_match(r, '[$][A-Za-z]{1,6}')])) AS ticker
+  FROM labelled
+)
+SELECT CAST(created_at AS DATE) AS dt, ticker, top AS polarity, count(*) AS posts,
+       CAST(sum(like_cnt) AS BIGINT) AS likes, CAST(sum(retweet_cnt) AS BIGINT) AS retweets
+FROM mentions GROUP BY ALL
+"""
+
 AUTHOR_ACTIVITY_SQL = """
 WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY id DESC) AS k
                                FROM raw_posts) WHERE k = 1),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.session import new_work_path
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables, ``<tables_dir>/<name>.parquet``."""
@@ -18,6 +20,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table in the work folder and read back: computed
+    once, safe from lost executors, and planned with its real size."""
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast the columns of ``schema``, in its order."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlens.functions.scores import class_ranking, round_half_even, score_map, softmax, top_label
-from marketlens.functions.text import (body_normalize, collapse_whitespace, mask_text,
+from marketlens.functions.text import (body_normalize, collapse_whitespace, mask_text, ticker_mentions,
                                        strip_whitespace, synopsis_clean)
 from marketlens.functions.times import search_start_text, utc_seconds
 from marketlens.operators import posts as P
@@ -146,3 +146,12 @@ def test_curated_never_cuts_tier_a(spark, tmp_path):
     folder = _raw_posts_folder(spark, tmp_path, [(i, 10 + i, True) for i in range(1, 6)] + [(9, 999, False)])
     out = Q.curated_posts(spark, folder, limit=3).orderBy("pos").collect()
     assert [r.pos for r in out] == [1, 2, 3, 4, 5] and [r.ID for r in out] == [1001, 1002, 1003, 1004, 1005]
+
+
+def test_ticker_mentions(spark):
+    # Texts made up for the test.
+    cases = {"$AAPL up, $aapl $Msft!": ["AAPL", "MSFT"], "$TOOLONGX $A1 a$B $C_ $$D $E$F $": [], "($G) \u20ac$H": ["G", "H"],
+             "$ABCDEF.$I\n$J\u00e9": ["ABCDEF", "I", "J"], "": []}
+    df = spark.createDataFrame([(k,) for k in cases], "text string")
+    got = {r.text: r.tickers for r in df.select("text", ticker_mentions(F.col("text")).alias("tickers")).collect()}
+    assert got == cases

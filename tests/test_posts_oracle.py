@@ -42,6 +42,7 @@ CASES = [
     (Q.recent_post_sentiment, S.RECENT_POST_SENTIMENT_SQL),
     (Q.daily_sentiment, S.DAILY_SENTIMENT_SQL),
     (Q.author_activity, S.AUTHOR_ACTIVITY_SQL),
+    (Q.ticker_sentiment, S.TICKER_SENTIMENT_SQL),
 ]
 
 
