@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from marketlens.session import work_dir
 
-MAX_BLOCKS = 4096
 
 
-def _blocks(df: DataFrame, n_blocks: int | None) -> int:
-    if n_blocks is None:
-        n_blocks = df.sparkSession.sparkContext.defaultParallelism * 2
-    return max(1, min(int(n_blocks), MAX_BLOCKS))
+def _in_blocks(df: DataFrame, order: list[Column], n_blocks: int | None) -> DataFrame:
+    """Rows range-partitioned on ``order``. Unless their number is given, there are up to
+    spark.sql.shuffle.partitions blocks, and Spark merges them where rows are few."""
+    return df.repartitionByRange(*([] if n_blocks is None else [n_blocks]), *order)
 
 
 def exclusive_prefix_sum(df: DataFrame, order: list[Column], size: Column | None = None,
@@ -32,15 +31,14 @@ def exclusive_prefix_sum(df: DataFrame, order: list[Column], size: Column | None
     work_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     size = F.lit(1).cast("long") if size is None else size.cast("long")
     sized = df.withColumn("_size", F.coalesce(size, F.lit(0).cast("long")))
-    ranged = (sized.repartitionByRange(_blocks(df, n_blocks), *order)
-              .withColumn("_block", F.spark_partition_id()))
+    ranged = _in_blocks(sized, order, n_blocks).withColumn("_block", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
     before = Window.unboundedPreceding
     local_w = Window.partitionBy("_block").orderBy(*order).rowsBetween(before, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_size").over(local_w), F.lit(0).cast("long")))
     totals = ranged.groupBy("_block").agg(F.sum("_size").alias("_total"))
-    # One row per block, at most MAX_BLOCKS rows: a single-partition window and
-    # a broadcast are bounded by construction.
+    # One row per block, at most spark.sql.shuffle.partitions rows: a
+    # single-partition window and a broadcast are bounded by construction.
     start_w = Window.orderBy("_block").rowsBetween(before, -1)
     starts = totals.select("_block", F.coalesce(F.sum("_total").over(start_w),
                                                 F.lit(0).cast("long")).alias("_start"))
@@ -52,6 +50,7 @@ def exclusive_prefix_sum(df: DataFrame, order: list[Column], size: Column | None
 def with_rank(df: DataFrame, order: list[Column], out: str = "rank",
               n_blocks: int | None = None) -> DataFrame:
     """Add a 1-based rank in ``order`` (a unique key), consecutive over all rows.
+    Keep ``df`` narrow, as it is checkpointed: rank keys and join the ranks.
 
     One range shuffle: inside each sorted range partition the row's position
     is monotonically_increasing_id() minus the partition's offset, so no
@@ -61,7 +60,7 @@ def with_rank(df: DataFrame, order: list[Column], out: str = "rank",
     """
     work_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     block = F.spark_partition_id()
-    ranged = (df.repartitionByRange(_blocks(df, n_blocks), *order).sortWithinPartitions(*order)
+    ranged = (_in_blocks(df, order, n_blocks).sortWithinPartitions(*order)
               .withColumn("_block", block)
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_block").cast("long"), 33)))

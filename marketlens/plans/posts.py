@@ -161,15 +161,13 @@ def engagement_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sort_by_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stored posts by likes descending, ties in arrival (id) order, ranked.
 
-    One range shuffle on (likes, id) ranks the rows (see operators.ids), and
-    the rows come out laid out in rank order: ordered range partitions, each
-    sorted. A second global sort would shuffle everything again, so none is
-    added; ``rank`` is the order. A hot like count is split across
-    partitions by id.
+    Only ids and like counts are ranked and checkpointed (see operators.ids); a
+    hot like count is split across partitions by id. The ranks are joined to the
+    posts, which are then laid out in their order.
     """
-    order = [F.col("like_cnt").desc_nulls_last(), F.col("id").asc()]
-    ranked = with_rank(_raw(spark, tables_dir), order, "rank")
-    return ranked.select("rank", *P.STORED_COLUMNS)
+    raw = _raw(spark, tables_dir)
+    ranks = with_rank(raw.select("id", "like_cnt"), [F.col("like_cnt").desc_nulls_last(), F.col("id").asc()], "rank")
+    return raw.join(ranks.select("id", "rank"), "id").select("rank", *P.STORED_COLUMNS).orderBy("rank")
 
 
 def first_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

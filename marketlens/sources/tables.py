@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,31 +33,57 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+#: Partition column of tables kept by day.
+DAY = "dt"
+
+
 class ParquetTable:
     """A Parquet table with fixed column types that jobs append to.
 
     ``path`` is the writable folder that appends land in. An optional read-only
     ``snapshot`` (earlier contents kept elsewhere, e.g. a table delivered as one
     file) is read together with it, so the table is snapshot + appended parts.
+    With ``by_day``, the name of a timestamp column, rows are stored in a folder
+    for each of its days, and reads that start at a day skip all earlier folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 snapshot: str | None = None):
+                 snapshot: str | None = None, by_day: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.snapshot = snapshot
+        self.by_day = by_day
+
+    def _write(self, df: DataFrame, mode: str) -> None:
+        rows = conform(df, self.schema)
+        if self.by_day:
+            # Rows of a day come together first, so that a task writes few files; a
+            # day with a large share of the rows is split by size.
+            rows = rows.withColumn(DAY, F.to_date(self.by_day)).hint("rebalance", DAY)
+            rows.write.mode(mode).partitionBy(DAY).parquet(self.path)
+        else:
+            rows.write.mode(mode).parquet(self.path)
 
     def create_if_missing(self) -> "ParquetTable":
         """Create the table, empty and with the fixed types, unless it exists."""
-        empty = self.spark.createDataFrame([], self.schema)
-        empty.write.mode("ignore").parquet(self.path)
+        self._write(self.spark.createDataFrame([], self.schema), "ignore")
         return self
 
-    def read(self) -> DataFrame:
-        paths = ([self.snapshot] if self.snapshot else []) + [self.path]
-        return conform(self.spark.read.parquet(*paths), self.schema)
+    def read(self, since: Column | None = None) -> DataFrame:
+        """The rows; with ``since``, a constant time, a table kept by day leaves out earlier days."""
+        day = [T.StructField(DAY, T.DateType())] if self.by_day else []
+        rows = self.spark.read.schema(T.StructType(self.schema.fields + day)).parquet(self.path)
+        if since is not None and self.by_day:
+            rows = rows.where(F.col(DAY) >= F.to_date(since))
+        rows = conform(rows, self.schema)
+        if self.snapshot:
+            earlier = conform(self.spark.read.parquet(self.snapshot), self.schema)
+            if since is not None and self.by_day:
+                earlier = earlier.where(F.col(self.by_day) >= F.to_date(since).cast("timestamp_ntz"))
+            rows = earlier.unionByName(rows)
+        return rows
 
     def append(self, df: DataFrame) -> None:
         """Append rows; never overwrites what is stored."""
-        conform(df, self.schema).write.mode("append").parquet(self.path)
+        self._write(df, "append")

@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import posts as P
-from marketlens.operators.ids import stored_max_id, with_rank
+from marketlens.operators.ids import stored_max_id, with_page_offsets
 from marketlens.schemas import RAW_POSTS, SEARCH_RESPONSES
-from marketlens.sources.search import PAGE_KEY, is_usable, parse_body
+from marketlens.sources.search import PAGE_KEY, count_items, is_usable, parse_body
 from marketlens.sources.tables import path_exists
 
 BATCH = "batch_id"
@@ -121,13 +121,13 @@ def _release(state: IngestState, batch: int, base: int, close_all: bool) -> None
     listings = (state.read("authors", AUTHORS, below=batch + 1)
                 .join(requests, "request_id", "left_semi").drop(BATCH))
     authors = P.dedup_authors(listings)
-    posts = P.as_stored(P.attach_authors(P.flatten_posts(ready), authors))
+    paged = with_page_offsets(ready)
     offset = released.agg(F.coalesce(F.sum("n_posts"), F.lit(0)).alias("n")).collect()[0]["n"]
-    ranked = with_rank(posts, [F.col(c) for c in P.ARRIVAL], "_rank")
-    rows = ranked.withColumn("id", F.lit(base + offset).cast("long") + F.col("_rank"))
+    numbered = P.flatten_posts(paged, extra=["page_offset"]).withColumn(
+        "id", F.lit(base + offset).cast("long") + F.col("page_offset") + F.col("pos").cast("long") + 1)
+    rows = P.as_stored(P.attach_authors(numbered.drop("page_offset"), authors), keep=["id"])
     state.write("output", rows.select(*[f.name for f in RAW_POSTS.fields]), batch)
-    state.write("released", ready.select(*PAGE_KEY, F.coalesce(F.size("doc.data"), F.lit(0))
-                                         .cast("long").alias("n_posts")), batch)
+    state.write("released", ready.select(*PAGE_KEY, count_items("doc.data").cast("long").alias("n_posts")), batch)
 
 
 def process_batch(state: IngestState, base: int):
