@@ -22,21 +22,23 @@ QUERIES = {
         "lookback_filter", "engagement_filter", "engagement_tiers", "sort_by_likes", "first_n",
         "post_lookup", "union_batches", "curated_posts", "curated_posts_most_liked", "text_logits",
         "softmax_scores", "class_ranking", "score_map", "top_label", "post_sentiment",
-        "post_sentiment_scores", "recent_post_sentiment", "daily_sentiment", "author_activity")},
+        "post_sentiment_scores", "recent_post_sentiment", "daily_sentiment", "author_activity",
+        "latest_posts", "ticker_sentiment")},
     "mask_text": posts.mask_text_query,
     **{name: getattr(news, name) for name in (
         "page_anchors", "market_link_filter", "absolute_links", "archive_links", "article_blocks",
         "nonblank_blocks", "nonempty_articles", "article_columns", "clean_articles", "raw_articles",
         "build_news_corpus", "news_sentiment", "crawl_failures", "corpus_csv_write",
         "corpus_csv_scan", "corpus_csv_recompress", "archive_coverage", "archive_calendar",
-        "archive_urls", "news_sentiment_by_day")},
+        "archive_urls", "news_sentiment_by_day", "article_fetch_queue", "news_summaries")},
     "synopsis_clean": news.synopsis_clean_query,
     "body_normalize": news.body_normalize_query,
     "body_fallback": news.body_fallback_query,
     "stage_counts": stages.stage_counts,
     **{name: getattr(jobs, name) for name in (
         "ingest_posts", "ingest_posts_idempotent", "raw_posts_append", "score_recent_posts",
-        "scored_posts_append", "engaged_scored_posts", "ingest_and_score_run", "jdbc_scan")},
+        "scored_posts_append", "engaged_scored_posts", "ingest_and_score_run", "jdbc_scan",
+        "merge_landed_posts")},
     "incremental_ingest": streams.incremental_ingest,
     "incremental_scoring": streams.incremental_scoring,
 }

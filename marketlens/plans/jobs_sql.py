@@ -33,6 +33,21 @@ SELECT (SELECT coalesce(max(id), 0) FROM raw_posts)
 FROM fresh
 """
 
+# The newest version of each post: landed before stored, then the latest.
+MERGE_LANDED_POSTS_SQL = _LANDED + """
+, versions AS (
+  SELECT CAST(j.tweet_id AS BIGINT) AS tweet_id, j.created_at, j.tweet, j.lang, j.retweet_cnt, j.like_cnt,
+         j.username, j.verified, 1 AS landed, u.fetched_at, j.request_id, j.page_no, j.pos, 0 AS id
+  FROM joined j JOIN usable u USING (request_id, page_no) WHERE j.tweet_id IS NOT NULL
+  UNION ALL
+  SELECT tweet_id, created_at, tweet, lang, retweet_cnt, like_cnt, username, verified, 0, NULL, 0, 0, 0, id FROM raw_posts
+)
+SELECT CAST(created_at AS DATE) AS dt, tweet_id, created_at, tweet, lang, retweet_cnt, like_cnt, username, verified
+FROM versions
+QUALIFY row_number() OVER (PARTITION BY tweet_id
+                           ORDER BY landed DESC, fetched_at DESC, request_id DESC, page_no DESC, pos DESC, id DESC) = 1
+"""
+
 RAW_POSTS_APPEND_SQL = _NEW_ROWS + "SELECT * FROM raw_posts UNION ALL SELECT * FROM new_rows"
 
 

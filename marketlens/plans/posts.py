@@ -15,8 +15,8 @@ from marketlens.operators import posts as P
 from marketlens.operators.ids import stored_max_id, with_page_offsets, with_rank
 from marketlens.operators.scoring import (POST_MODEL, StandInModel, label_posts,
                                           model_labels, with_scores)
-from marketlens.sources.search import decode_responses, resume_points, usable_pages
-from marketlens.sources.tables import read_table
+from marketlens.sources.search import decode_responses, rejected_responses, resume_points, usable_pages
+from marketlens.sources.tables import quarantine_table, read_table
 
 RUN_TIME = "2024-05-31 12:00:00"
 RUN_DATE = "2024-05-31"
@@ -38,8 +38,11 @@ def _labels(spark: SparkSession, tables_dir: str, model: str = POST_MODEL) -> li
 # ---- landed pages ----------------------------------------------------------
 
 def search_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed response with its ok flag, counts, cursor and error text."""
-    return decode_responses(read_table(spark, tables_dir, "search_responses"))
+    """Every landed response with its ok flag, counts, cursor and error text.
+    Those that can't be used also go to a quarantine table, like the pages that an ingest rejects."""
+    decoded = decode_responses(read_table(spark, tables_dir, "search_responses"))
+    quarantine_table(spark).create_if_missing().append(rejected_responses(decoded))
+    return decoded
 
 
 def posts_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,9 @@ RAW_POSTS = T.StructType([
     T.StructField("verified", T.BooleanType()),
 ])
 
+# Stored posts with one row per post, its newest version.
+CURRENT_POSTS = T.StructType(RAW_POSTS.fields[1:])
+
 # The scored posts table: stored posts without language, plus a polarity label.
 SCORED_POSTS = T.StructType([
     T.StructField("id", T.LongType()),

@@ -18,14 +18,15 @@ PAGE_KEY = ["request_id", "page_no"]
 
 
 def is_usable(status: Column, body: Column) -> Column:
-    """Status 200 and a body that is one JSON object and nothing else.
+    """Status 200 and a body that is one JSON object and nothing else; names may repeat.
 
-    json_object_keys is null for truncated bodies and values that are not
-    objects, but stops after the first object and takes single quotes: the body
-    must also count as one element of an array, and parse strictly.
+    from_json tells strictly whether an object is sound but stops after it, so the
+    body must also count as one element of an array.
     """
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
-    return (status == 200) & F.json_object_keys(body).isNotNull() & alone & F.try_parse_json(body).isNotNull()
+    checked = F.from_json(body, "damaged string", {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"})
+    return ((status == 200) & body.rlike(r"^[ \t\r\n]*\{") & alone
+            & checked.isNotNull() & checked["damaged"].isNull())
 
 
 def count_items(array: str) -> Column:
@@ -56,6 +57,12 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def rejected_responses(decoded: DataFrame) -> DataFrame:
+    """The unusable rows of ``decode_responses`` as quarantined pages, with their bodies."""
+    return decoded.where(~F.col("ok")).select(*PAGE_KEY, F.lit(1).cast("long").alias("n_rows"), "fetched_at", "status",
+                                              F.col("error").alias("body"))
+
+
 def usable_pages(responses: DataFrame) -> DataFrame:
     """One row per (request_id, page_no) that has a usable response:
     request_id, page_no, fetched_at, body and the parsed ``doc``.

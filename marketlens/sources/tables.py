@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.schemas import QUARANTINED_PAGES
 from marketlens.session import new_work_path
 
 
@@ -33,6 +34,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+QUARANTINE = "quarantined_pages"
 #: Partition column of tables kept by day.
 DAY = "dt"
 
@@ -87,3 +89,8 @@ class ParquetTable:
     def append(self, df: DataFrame) -> None:
         """Append rows; never overwrites what is stored."""
         self._write(df, "append")
+
+
+def quarantine_table(spark: SparkSession) -> ParquetTable:
+    """A new table for landed search pages that can't be used."""
+    return ParquetTable(spark, new_work_path(spark, QUARANTINE), QUARANTINED_PAGES)

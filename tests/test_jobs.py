@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators.merging import merge_posts
 from marketlens.operators.scoring import model_labels
 from marketlens.plans import jobs as J
 from marketlens.plans import jobs_sql as S
-from marketlens.schemas import RAW_POSTS, SCORED_POSTS
+from marketlens.schemas import CURRENT_POSTS, RAW_POSTS, SCORED_POSTS
+from marketlens.sources.days import DayTable
 from marketlens.sources.tables import ParquetTable
 from tests.oracle import assert_same_rows
 
@@ -18,6 +20,7 @@ CASES = [
     (J.scored_posts_append, S.SCORED_POSTS_APPEND_SQL),
     (J.engaged_scored_posts, S.ENGAGED_SCORED_POSTS_SQL),
     (J.ingest_and_score_run, S.INGEST_AND_SCORE_RUN_SQL),
+    (J.merge_landed_posts, S.MERGE_LANDED_POSTS_SQL),
 ]
 
 
@@ -75,3 +78,25 @@ def test_jdbc_round_trip_returns_lookback_unchanged(spark, request, folder):
     raw = spark.read.parquet(f"{tables}/raw_posts.parquet")
     want = raw.where(F.col("created_at") > F.lit("2024-05-30 00:00:00").cast("timestamp_ntz"))
     assert sorted(got.collect(), key=lambda r: r.id) == sorted(want.collect(), key=lambda r: r.id)
+
+
+def test_merging_rewrites_only_the_days_that_change(spark, tmp_path):
+    def posts(*rows):  # made-up posts: id, creation day, likes
+        return spark.createDataFrame([(i, f"2024-05-{d:02d} 10:00:00", "t", "en", 0, n, "u", None) for i, d, n in rows],
+                                     "tweet_id long, created_at string, tweet string, lang string, retweet_cnt int, "
+                                     "like_cnt int, username string, verified boolean") \
+            .withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+
+    def stored(table):
+        return sorted((r.tweet_id, r.dt.day, r.like_cnt) for r in table.read().collect())
+
+    table = DayTable(spark, str(tmp_path / "posts"), CURRENT_POSTS, by_day="created_at")
+    assert table.read().count() == 0
+    assert merge_posts(table, posts((1, 1, 5), (2, 1, 5), (3, 2, 5), (4, 3, 5))) == 3
+    assert merge_posts(table, posts((1, 1, 4), (3, 2, 5), (5, 9, 1))) == 2  # a fallen count, the same, a new post
+    assert stored(table) == [(1, 1, 4), (2, 1, 5), (3, 2, 5), (4, 3, 5), (5, 9, 1)]
+    assert merge_posts(table, posts((1, 1, 4), (5, 9, 1))) == 0
+    assert merge_posts(table, posts((4, 2, 5))) == 2  # the only post of a day moves to another
+    assert stored(table) == [(1, 1, 4), (2, 1, 5), (3, 2, 5), (4, 2, 5), (5, 9, 1)]
+    assert {r.dt.day for r in table.read(F.col("dt") >= F.lit("2024-05-02").cast("date")).collect()} == {2, 9}
+    assert len(table.read(F.col("dt") >= F.lit("2024-05-02").cast("date")).inputFiles()) < len(table.read().inputFiles())
