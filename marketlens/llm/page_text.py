@@ -1,23 +1,23 @@
-"""Main text of web pages, with boilerplate found by a suffix array per host.
+"""Main text of web pages, without the boilerplate that a host repeats.
 
 A page's markup tells menus, footers, forms and the like apart. What markup
-doesn't tell is found by comparison: the words of a host's pages are laid end to
-end and their suffixes sorted, so that runs shared by pages stand side by side.
-Blocks inside runs that most of the host's pages share go; all others stay.
+doesn't tell is found by comparison: blocks are counted over all pages of a host,
+and those that a large share of its pages repeat go. How large depends on where a
+block stands: inside the page's article, only what nearly every page repeats goes.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.text_hash import join, word_hashes
+from marketlens.llm.tables import stored
 from marketlens.session import ship_package
 
 #: Elements without text of the page.
@@ -36,13 +36,15 @@ MARKED = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent
                     r"menu|nav\w*|breadcrumbs?|comments?|disqus|share|social|related|popup|modal|footer|complementary|"
                     r"contentinfo|search", re.I)
 #: Words that may stand beside them in a name. Others, as in has-sidebar, can name what holds the main text too.
-BESIDE = set("area bar bottom box block button buttons container form inner left links list main outer primary right "
-             "secondary section signup site slot top widget".split())
-#: Words of a run that counts, pages that must share it, and their share of the host's pages.
-RUN_WORDS, MIN_PAGES, MIN_SHARE = 8, 5, 0.6
-#: Characters of html whose pages are compared together; larger hosts are dealt out to several tasks.
-GROUP_CHARS = 4_000_000
-BLOCKS = "page_id long, url string, host string, part int, blocks array<string>"
+BESIDE = set("area article articles bar bottom box block button buttons container form inner left links list main news "
+             "outer page post posts primary reader readers right secondary section signup site slot stories story top "
+             "user users widget".split())
+#: Where a block stands: beside the page's article, on a page without one, or inside it.
+BESIDE_ARTICLE, NO_ARTICLE, IN_ARTICLE = range(3)
+#: Share of a host's different pages, and pages at least, that must repeat a block before it goes, by its place.
+MIN_SHARE = (0.3, 0.5, 0.9)
+MIN_PAGES = (3, 3, 5)
+BLOCKS = "page_id long, url string, host string, texts array<string>, places array<int>"
 
 
 def marks(names: str) -> bool:
@@ -55,25 +57,36 @@ def marks(names: str) -> bool:
 
 
 class BlockParser(HTMLParser):
-    """Collects the text blocks of a page outside of what its markup sets apart."""
+    """Collects the text blocks of a page outside of what its markup sets apart, and
+    for each whether it lies in an article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[str] = []
+        self.inside: list[bool] = []
         self._text: list[str] = []
         # Elements, and whether their text is left out: 0 no, 1 for a class or id, 2 for what they are.
         self._open: list[tuple[str, int]] = []
+        self._count: Counter[str] = Counter()
+        self.has_article = False
+
+    def _in_article(self) -> bool:
+        return self._count["article"] + self._count["main"] > 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
             self.blocks.append(text)
+            self.inside.append(self._in_article())
         self._text = []
 
-    def _end_open(self, tags: tuple[str, ...], around: tuple[str, ...]) -> None:
+    def _end_open(self, tags: tuple[str, ...], around: tuple[str, ...] = ()) -> None:
         """End the innermost of ``tags``, unless one of ``around`` was opened in it."""
+        if not any(self._count[t] for t in tags):
+            return
         for k in range(len(self._open) - 1, -1, -1):
             if self._open[k][0] in tags:
+                self._count.subtract(tag for tag, _ in self._open[k:])
                 del self._open[k:]
             elif self._open[k][0] not in around:
                 continue
@@ -95,25 +108,23 @@ class BlockParser(HTMLParser):
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
         role = " ".join(v or "" for k, v in attrs if k == "role")
         hidden = any(k == "hidden" for k, _ in attrs)
-        within = any(t in ("article", "main") for t, _ in self._open)
         around = self._open[-1][1] if self._open else 0
         out = 0
         if tag in ("article", "main"):
             # A name is a guess, which the page's main text refutes.
             around = 0 if around == 1 else around
+            self.has_article |= not around
         elif tag not in ("html", "body"):
             out = 2 if marks(role) else int(marks(named))
-        if tag in SILENT or tag in AROUND or tag == "header" and not within or hidden:
+        if tag in SILENT or tag in AROUND or tag == "header" and not self._in_article() or hidden:
             out = 2
         self._open.append((tag, max(out, around)))
+        self._count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        for k in range(len(self._open) - 1, -1, -1):
-            if self._open[k][0] == tag:
-                del self._open[k:]
-                break
+        self._end_open((tag,))
 
     def handle_data(self, data: str) -> None:
         if not (self._open and self._open[-1][1]):
@@ -124,44 +135,48 @@ class BlockParser(HTMLParser):
         self._end_block()
 
 
-def page_blocks(html: str | None) -> list[str]:
+def parsed(html: str | None) -> BlockParser:
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
-    return parser.blocks
+    return parser
+
+
+def page_blocks(html: str | None) -> list[str]:
+    return parsed(html).blocks
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k in range(0, batch.num_rows, 256):
+            part = batch.slice(k, 256)
+            pages = [parsed(h) for h in part["html"].to_pylist()]
+            places = [[(IN_ARTICLE if i else BESIDE_ARTICLE) if p.has_article else NO_ARTICLE for i in p.inside]
+                      for p in pages]
+            yield pa.record_batch([part["page_id"], part["url"], part["host"],
+                                   pa.array([p.blocks for p in pages], pa.list_(pa.string())),
+                                   pa.array(places, pa.list_(pa.int32()))],
+                                  names=["page_id", "url", "host", "texts", "places"])
 
 
-def shared_blocks(pages: list[list[str]]) -> list[list[bool]]:
-    """For each block of each page, whether it lies in runs of words that most pages share.
+def repeated_blocks(pages: DataFrame) -> DataFrame:
+    """Per host, the blocks that at least the smallest of ``MIN_SHARE`` of its different
+    pages repeat: host, repeated (array of key, pages, share).
 
-    Suffixes are sorted as far as ``RUN_WORDS`` words by doubling: the rank of a
-    suffix by 2n words follows from the ranks by n words here and n words on.
     Pages with the same blocks count as one, so an article that a host serves under
-    many addresses doesn't pass for boilerplate.
+    many addresses doesn't pass for boilerplate. Counting is by block and host, so a
+    host of any size spreads over all tasks. As each page has few blocks, few can
+    be repeated that often.
     """
-    numbers: dict[tuple[str, ...], int] = {}
-    content = np.array([numbers.setdefault(tuple(p), len(numbers)) for p in pages], dtype=np.int64)
-    words, begins = word_hashes([b for page in pages for b in page])
-    page_of = np.repeat(np.arange(len(pages)), [len(p) for p in pages])
-    word_page = np.repeat(page_of, np.diff(begins))
-    n = len(words) - RUN_WORDS + 1
-    covered = np.zeros(len(words) + 1, dtype=np.int64)
-    if n > 0 and len(numbers) >= MIN_PAGES:
-        rank, reach = words, 1
-        while reach < RUN_WORDS:
-            rank, reach = join(rank[:-reach], rank[reach:]), 2 * reach
-        inside = np.flatnonzero(word_page[:n] == word_page[RUN_WORDS - 1:])
-        order = inside[np.lexsort((content[word_page[inside]], rank[inside]))]
-        new_run = np.diff(rank[order], prepend=rank[order[:1]] + np.uint64(1)) != 0
-        new_page = new_run | (np.diff(content[word_page[order]], prepend=-1) != 0)
-        run = np.cumsum(new_run) - 1
-        shared = np.bincount(run, new_page)[run] >= max(MIN_PAGES, MIN_SHARE * len(numbers))
-        np.add.at(covered, order[shared], 1)
-        np.add.at(covered, order[shared] + RUN_WORDS, -1)
-    inside_run = np.concatenate(([0], np.cumsum(np.cumsum(covered)[:-1] > 0)))
-    full = inside_run[begins[1:]] - inside_run[begins[:-1]] == np.diff(begins)
-    cuts = np.cumsum([0] + [len(p) for p in pages]).tolist()
-    return [full[a:b].tolist() for a, b in zip(cuts, cuts[1:])]
+    keyed = pages.select("host", F.xxhash64("texts").alias("content"),
+                         F.explode(F.array_distinct(F.transform("texts", lambda t: F.xxhash64(t)))).alias("key"))
+    counted = keyed.distinct().groupBy("host", "key").agg(F.count(F.lit(1)).alias("pages")).where(
+        F.col("pages") >= min(MIN_PAGES))
+    hosts = pages.select("host", F.xxhash64("texts").alias("content")).distinct().groupBy("host").agg(
+        F.count(F.lit(1)).alias("all_pages"))
+    share = F.col("pages") / F.col("all_pages")
+    return (counted.join(hosts, "host").where(share >= min(MIN_SHARE))
+            .groupBy("host").agg(F.collect_list(F.struct("key", "pages", share.alias("share"))).alias("repeated")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -169,30 +184,19 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block is one space. A null or empty html, or one without
     text of its own, gives an empty text. Repeated rows are pages of their own;
-    pages without url are one host.
+    pages without url are one host; other columns are ignored.
     """
     ship_package(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    sized = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
-    large = sized.groupBy("host").agg(F.sum(F.length("html")).alias("_n")).where(F.col("_n") > GROUP_CHARS).select(
-        "host", F.ceil(F.col("_n") / GROUP_CHARS).cast("int").alias("_parts"))
-    dealt = sized.join(large, "host", "left").withColumn("part", F.when(
-        F.col("_parts").isNotNull(), F.pmod(F.xxhash64("page_id", "url"), F.col("_parts"))).otherwise(0).cast("int"))
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part = batch.slice(k, 256)
-                blocks = [page_blocks(h) for h in part["html"].to_pylist()]
-                yield pa.record_batch([part["page_id"], part["url"], part["host"], part["part"],
-                                       pa.array(blocks, pa.list_(pa.string()))],
-                                      names=["page_id", "url", "host", "part", "blocks"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        blocks = table["blocks"].to_pylist()
-        texts = ["\n".join(b for b, gone in zip(page, marks) if not gone)
-                 for page, marks in zip(blocks, shared_blocks(blocks))]
-        return pa.table([table["page_id"], table["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
-
-    parsed = dealt.select("page_id", "url", "host", "part", "html").mapInArrow(parse, BLOCKS)
-    return parsed.groupBy("host", "part").applyInArrow(compare, "page_id long, url string, text string")
+    # Each page is parsed once; only hashes of its blocks are shuffled.
+    read = stored(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html")
+                  .mapInArrow(_parse, BLOCKS), "page-blocks")
+    judged = read.join(stored(repeated_blocks(read), "repeated-blocks"), "host", "left")
+
+    def stays(text: Column, k: Column) -> Column:
+        place, key = F.get("places", k), F.xxhash64(text)
+        limits = [F.element_at(F.array(*map(F.lit, values)), place + 1) for values in (MIN_SHARE, MIN_PAGES)]
+        return ~F.exists("repeated", lambda r: (r["key"] == key) & (r["share"] >= limits[0]) & (r["pages"] >= limits[1]))
+
+    kept = F.when(F.col("repeated").isNull(), F.col("texts")).otherwise(F.filter("texts", stays))
+    return judged.select("page_id", "url", F.array_join(kept, "\n").alias("text"))

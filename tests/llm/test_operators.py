@@ -4,6 +4,7 @@ All texts, insults and pages here are made up for the tests."""
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -212,12 +213,42 @@ def test_main_text_leaves_out_what_surrounds_it():
     page = ("<title>t</title><nav><li>menu</nav><div class='ad'>buy</div><article><h1>Head &amp; more</h1><p><b>A\n b<br>"
             "<p>c<script>x='</p>'</script></article><div id='comments'><p>me too</div><footer>f</footer>")
     assert page_text.page_blocks(page) == ["Head & more", "A b", "c"]
-    notice = "please read this notice of ours before you go on"
-    pages = [[notice, f"own text of page number {k} which nobody else has at all"] for k in range(6)]
-    assert page_text.shared_blocks(pages) == [[True, False]] * 6
-    copied = [["one two three four five six seven eight nine"]] * 9 + [[f"own {k}"] for k in range(5)]
-    assert page_text.shared_blocks(copied) == [[False]] * 14
-    assert page_text.shared_blocks([[], []]) == [[], []] and page_text.page_blocks(None) == []
+    assert page_text.page_blocks(None) == []
+
+
+def test_blocks_that_a_host_repeats_go(spark):
+    def page(k, host):
+        own = f"<p>own text {k} of {host}</p>" if host != "copies" else "<p>the same article everywhere</p>"
+        notice = "<div>Please read this notice</div>" if k % 2 else ""
+        if host == "plain":
+            return f"{notice}{own}<p>Advertisement</p><p>more of {k}, {chr(97 + k)}</p>"
+        shared = "<p>A line that many articles hold.</p>" if k % 3 else ""
+        return f"{notice}<article>{own}<p>Advertisement</p>{shared}<p>more of {chr(97 + k)}</p></article>"
+
+    rows = [(n * 100 + k, f"http://{host}.example/{k}", page(k, host), "x")
+            for n, host in enumerate(("plain", "marked")) for k in range(20)]
+    rows += [(300 + k, f"http://copies.example/{k}", "<p>the same article everywhere</p>", "x") for k in range(20)]
+    rows += [(400, None, None, "x"), (401, "http://small.example", "<p>Advertisement", "x"), (402, "", "", "x")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string").repartition(4)
+    got = {r.page_id: r.text.split("\n") for r in page_text.main_text(table).collect()}
+    for k in range(20):
+        assert got[k] == [f"own text {k} of plain", f"more of {k}, {chr(97 + k)}"]
+        shared = ["A line that many articles hold."] if k % 3 else []
+        assert got[100 + k][1:] == shared + [f"more of {chr(97 + k)}"]
+        assert got[300 + k] == ["the same article everywhere"]
+    assert got[400] == got[402] == [""] and got[401] == ["Advertisement"]
+    assert page_text.main_text(table.limit(0)).count() == 0
+
+
+def test_named_parts_around_an_article_are_left_out():
+    for name in ("user-comments", "article-ad", "related-articles"):
+        assert page_text.page_blocks(f"<p>own</p><section class='{name}'><p>other</p></section>") == ["own"]
+
+
+def test_pages_with_many_open_tags_parse_quickly():
+    start = time.process_time()
+    assert page_text.page_blocks("<div>" * 16_000 + "x" + "</p></b>" * 1000) == ["x"]
+    assert time.process_time() - start < 5
 
 
 def test_class_names_do_not_silence_the_main_text():
