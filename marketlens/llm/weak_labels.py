@@ -3,7 +3,8 @@
 Several labellers vote on each document: heuristics on its text, and human
 annotations where there are any. Expectation-maximisation over the counts of
 vote patterns estimates how each labeller votes on good and on bad documents,
-without trusting any of them. The resulting probabilities label a bounded sample
+without trusting any of them. What toxic language looks like is learned from
+annotated documents: two word lists, each from a half of them, are two labellers. The resulting probabilities label a bounded sample
 of documents, on which a linear scorer over hashed words is trained; it then
 judges every whole text. Junk and toxic language are two separate questions.
 """
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.text_hash import word_hashes
 from marketlens.session import ship_package
 
-#: English insults, whole words.
-INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
+#: Words of a list at most, documents that must hold a word, and the share of them that must be toxic.
+LIST_WORDS, LIST_DOCUMENTS, LIST_SHARE = 20, 6, 0.8
 #: Documents that the scorer is trained on, at most.
 TRAINING_ROWS = 12_000
 ASPECTS = ("junk", "toxic")
@@ -54,12 +55,27 @@ def junk_votes() -> dict[str, Column]:
             "prose": F.when((symbols < 0.01) & (shouting < 0.02) & (repeated < 0.1) & ~stutter, 0).otherwise(2)}
 
 
-def toxic_votes() -> dict[str, Column]:
-    """Votes on toxic language, from ``_insults``, ``_words`` and ``lang``: as above, and null
-    can't tell. The insults are English, so their absence says nothing of other languages."""
-    insults, english = F.col("_insults"), F.col("lang") == "en"
-    return {"insults": F.when(insults > 0, 1).when(english, 0),
-            "density": F.when(insults > F.col("_words") / 200, 1).when((insults == 0) & english, 0)}
+def telling_words(documents: DataFrame, toxic: DataFrame, rows: int) -> list[list[str]]:
+    """Two lists of words that stand almost only in toxic documents, each learned from
+    one half of at most ``rows`` annotated ones (_id and _toxic, chosen by a hash of their id).
+    Lists are empty if there are too few annotations to tell."""
+    chosen = toxic.where(F.col("_toxic").isin(0.0, 1.0)).orderBy(F.xxhash64("_id"), "_id").limit(rows)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    half = F.pmod(F.xxhash64("_id", F.lit("half")), F.lit(2))
+    counted = (documents.join(chosen, F.col("doc_id") == F.col("_id"))
+               .select(half.alias("half"), "_toxic", F.explode(words).alias("word"))
+               .groupBy("half", "word").agg(F.count(F.lit(1)).alias("n"), F.sum("_toxic").alias("toxic"))
+               .where((F.col("n") >= LIST_DOCUMENTS) & (F.col("toxic") >= LIST_SHARE * F.col("n"))))
+    return [[r["word"] for r in counted.where(F.col("half") == k).orderBy(F.desc("toxic"), "word").limit(LIST_WORDS)
+             .collect()] for k in (0, 1)]
+
+
+def toxic_votes(lists: list[list[str]]) -> dict[str, Column]:
+    """Votes of the word lists on toxic language, from ``_telling`` (the listed words that a
+    text holds): 1 bad, 0 good. An empty list has no opinion."""
+    return {f"list{k}": F.when(F.lit(not words), None)
+            .when(F.arrays_overlap("_telling", F.array(*map(F.lit, words)).cast("array<string>")), 1).otherwise(0)
+            for k, words in enumerate(lists)}
 
 
 def estimate(patterns: list[tuple[tuple[int | None, ...], int]], rounds: int = 100) -> np.ndarray:
@@ -104,8 +120,8 @@ def train(hashes: np.ndarray, sizes: np.ndarray, bad: np.ndarray, min_documents:
     n, d = len(sizes), int(common.sum())
     share = float(np.clip(bad.mean(), 1e-3, 1 - 1e-3)) if n else 0.001
     bias, weight = float(np.log(share / (1 - share))), np.zeros(d)
-    if not d:
-        return vocabulary[common], weight, bias
+    if not d or bad.max() < 0.5:  # no words, or no bad documents to tell from the others
+        return vocabulary[:0], weight[:0], bias
     # Each word has its own step, as frequent ones have steeper slopes.
     step = 4 / np.maximum(np.bincount(column, minlength=d) / n, 1e-3) / 8
     for _ in range(rounds):
@@ -141,19 +157,22 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, training_rows: in
 
     Vote patterns are counted over all documents; the scorer sees at most
     ``training_rows`` of them, annotated ones first, chosen by a hash of their id. Repeated labels of
-    a document are averaged; conflicting ones are no opinion.
+    a document are averaged; conflicting ones are no opinion. Without labels nothing is known of toxic
+    language, and no document is called toxic. Null texts are empty; an empty table gives a scorer without words.
     """
     ship_package(documents.sparkSession)
-    lang = F.col("lang") if "lang" in documents.columns else F.lit("en")
-    known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                             lang.alias("lang"))
-    insults = F.regexp_count(F.lower("text"), F.lit(r"\b(" + "|".join(INSULTS) + r")\b"))
-    measured = known.withColumns({**measures(F.col("text")), "_insults": insults})
-    voted = measured.select("doc_id", *[vote.cast("int").alias(f"{aspect}_{name}") for aspect, votes in
-                                        (("junk", junk_votes()), ("toxic", toxic_votes())) for name, vote in votes.items()])
+    known = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    lists: list[list[str]] = [[], []]
     if labels is not None:
         said = labels.groupBy(F.col("doc_id").alias("_id")).agg(
             F.avg(1 - F.col("quality")).alias("_junk"), F.avg("toxic").alias("_toxic"))
+        lists = telling_words(known, said, training_rows)
+    listed = "|".join(sorted({w for words in lists for w in words}, key=lambda w: (-len(w), w))) or r"(?!)"
+    telling = F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\p{{L}})(?:{listed})(?!\p{{L}})"), F.lit(0))
+    measured = known.withColumns({**measures(F.col("text")), "_telling": telling})
+    voted = measured.select("doc_id", *[vote.cast("int").alias(f"{aspect}_{name}") for aspect, votes in
+                                        (("junk", junk_votes()), ("toxic", toxic_votes(lists))) for name, vote in votes.items()])
+    if labels is not None:
         voted = voted.join(said, F.col("doc_id") == F.col("_id"), "left").withColumns({
             f"{a}_annotators": F.when(F.col(f"_{a}").isin(0.0, 1.0), F.col(f"_{a}").cast("int")) for a in ASPECTS})
     names = {a: [c for c in voted.columns if c.startswith(f"{a}_")] for a in ASPECTS}

@@ -273,3 +273,21 @@ def test_weak_labels_reject_junk_and_insults(spark):
     got = {r.doc_id: r.kept for r in weak_labels.classify(documents, weak_labels.fit(documents, labels)).collect()}
     held_out = [got[k] == (k % 10 > 1) for k in range(300, 600)]
     assert sum(held_out) >= 0.97 * len(held_out) and got[1000] is False
+
+
+def test_toxic_words_are_learned_from_annotations(spark):
+    # Insults made up for the test, in no list anywhere.
+    insults = ["zorgle", "blint", "krumpf", "ñarfo"]
+    rng = random.Random(6)
+    words = [f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)]
+    data = [(k, " ".join(rng.choices(words, k=60) + (rng.sample(insults, 2) if k % 6 == 0 else []))) for k in range(1200)]
+    documents = spark.createDataFrame(data, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1, int(k % 6 == 0)) for k in range(600)], "doc_id long, quality int, toxic int")
+    held_out = {r.doc_id: r.kept for r in weak_labels.classify(documents, weak_labels.fit(documents, labels)).collect()
+                if r.doc_id >= 600}
+    toxic = [k for k in held_out if k % 6 == 0]
+    assert sum(not held_out[k] for k in toxic) >= 0.95 * len(toxic)
+    assert sum(held_out[k] for k in held_out if k % 6) >= 0.99 * (len(held_out) - len(toxic))
+    unlabelled = weak_labels.classify(documents, weak_labels.fit(documents)).collect()
+    assert all(r.toxic < 0.5 for r in unlabelled)
+    assert weak_labels.classify(documents.limit(0), weak_labels.fit(documents.limit(0), labels)).count() == 0
