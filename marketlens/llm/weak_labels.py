@@ -14,10 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.lexical_search import term_hashes
 from marketlens.llm.text_hash import word_hashes
 from marketlens.session import ship_package
 
@@ -60,21 +62,36 @@ def telling_words(documents: DataFrame, toxic: DataFrame, rows: int) -> list[lis
     one half of at most ``rows`` annotated ones (_id and _toxic, chosen by a hash of their id).
     Lists are empty if there are too few annotations to tell."""
     chosen = toxic.where(F.col("_toxic").isin(0.0, 1.0)).orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     half = F.pmod(F.xxhash64("_id", F.lit("half")), F.lit(2))
     counted = (documents.join(chosen, F.col("doc_id") == F.col("_id"))
-               .select(half.alias("half"), "_toxic", F.explode(words).alias("word"))
+               .select("_id", half.alias("half"), "_toxic", F.explode(words).alias("word")).distinct()
                .groupBy("half", "word").agg(F.count(F.lit(1)).alias("n"), F.sum("_toxic").alias("toxic"))
                .where((F.col("n") >= LIST_DOCUMENTS) & (F.col("toxic") >= LIST_SHARE * F.col("n"))))
     return [[r["word"] for r in counted.where(F.col("half") == k).orderBy(F.desc("toxic"), "word").limit(LIST_WORDS)
              .collect()] for k in (0, 1)]
 
 
+def lists_found(text: Column, lists: list[list[str]]) -> Column:
+    """Which lists have a word in the text, as a number with a bit for each list."""
+    known = [np.unique(term_hashes([" ".join(words)])[0]) for words in lists]
+
+    @F.pandas_udf("int")
+    def found(texts: pd.Series) -> pd.Series:
+        hashes, begins = term_hashes(texts.tolist())
+        out = np.zeros(len(texts), dtype=np.int32)
+        for k, words in enumerate(known):
+            before = np.concatenate(([0], np.cumsum(np.isin(hashes, words))))[begins]
+            out |= (before[1:] > before[:-1]).astype(np.int32) << k
+        return pd.Series(out)
+
+    return found(text)
+
+
 def toxic_votes(lists: list[list[str]]) -> dict[str, Column]:
-    """Votes of the word lists on toxic language, from ``_telling`` (the listed words that a
-    text holds): 1 bad, 0 good. An empty list has no opinion."""
-    return {f"list{k}": F.when(F.lit(not words), None)
-            .when(F.arrays_overlap("_telling", F.array(*map(F.lit, words)).cast("array<string>")), 1).otherwise(0)
+    """Votes of the word lists on toxic language, from ``_telling`` (see ``lists_found``):
+    1 bad, 0 good. An empty list has no opinion."""
+    return {f"list{k}": F.when(F.lit(bool(words)), F.shiftright("_telling", k).bitwiseAND(1))
             for k, words in enumerate(lists)}
 
 
@@ -167,9 +184,7 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, training_rows: in
         said = labels.groupBy(F.col("doc_id").alias("_id")).agg(
             F.avg(1 - F.col("quality")).alias("_junk"), F.avg("toxic").alias("_toxic"))
         lists = telling_words(known, said, training_rows)
-    listed = "|".join(sorted({w for words in lists for w in words}, key=lambda w: (-len(w), w))) or r"(?!)"
-    telling = F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\p{{L}})(?:{listed})(?!\p{{L}})"), F.lit(0))
-    measured = known.withColumns({**measures(F.col("text")), "_telling": telling})
+    measured = known.withColumns({**measures(F.col("text")), "_telling": lists_found(F.col("text"), lists)})
     voted = measured.select("doc_id", *[vote.cast("int").alias(f"{aspect}_{name}") for aspect, votes in
                                         (("junk", junk_votes()), ("toxic", toxic_votes(lists))) for name, vote in votes.items()])
     if labels is not None:
