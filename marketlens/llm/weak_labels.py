@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.lexical_search import term_hashes
@@ -64,12 +64,14 @@ def telling_words(documents: DataFrame, toxic: DataFrame, rows: int) -> list[lis
     chosen = toxic.where(F.col("_toxic").isin(0.0, 1.0)).orderBy(F.xxhash64("_id"), "_id").limit(rows)
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     half = F.pmod(F.xxhash64("_id", F.lit("half")), F.lit(2))
-    counted = (documents.join(chosen, F.col("doc_id") == F.col("_id"))
-               .select("_id", half.alias("half"), "_toxic", F.explode(words).alias("word")).distinct()
-               .groupBy("half", "word").agg(F.count(F.lit(1)).alias("n"), F.sum("_toxic").alias("toxic"))
-               .where((F.col("n") >= LIST_DOCUMENTS) & (F.col("toxic") >= LIST_SHARE * F.col("n"))))
-    return [[r["word"] for r in counted.where(F.col("half") == k).orderBy(F.desc("toxic"), "word").limit(LIST_WORDS)
-             .collect()] for k in (0, 1)]
+    best = Window.partitionBy("half").orderBy(F.desc("toxic"), "word")
+    # At most ``rows`` short rows are broadcast, so texts stay where they are.
+    listed = (documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+              .select("_id", half.alias("half"), "_toxic", F.explode(words).alias("word")).distinct()
+              .groupBy("half", "word").agg(F.count(F.lit(1)).alias("n"), F.sum("_toxic").alias("toxic"))
+              .where((F.col("n") >= LIST_DOCUMENTS) & (F.col("toxic") >= LIST_SHARE * F.col("n")))
+              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= LIST_WORDS).collect())
+    return [sorted(r["word"] for r in listed if r["half"] == k) for k in (0, 1)]
 
 
 def lists_found(text: Column, lists: list[list[str]]) -> Column:
