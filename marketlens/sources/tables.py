@@ -21,6 +21,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds a table: the folder to watch and the file name to take from it.
+
+    A table can be one file among others or a folder of files, of which all count (None)."""
+    folder = tables_dir.rstrip("/")
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    store = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(table).isDirectory():
+        return f"{folder}/{name}.parquet", None
+    return folder, f"{name}.parquet"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new table in the work folder and read back: computed
     once, safe from lost executors, and planned with its real size."""

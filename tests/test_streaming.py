@@ -120,3 +120,11 @@ def test_registered_streams_match_reference_sql(spark, sf001, duck001):
     from tests.oracle import assert_same_rows
     assert_same_rows(streams.incremental_ingest(spark, sf001), duck001, S.INCREMENTAL_INGEST_SQL)
     assert_same_rows(streams.incremental_scoring(spark, sf001), duck001, S.INCREMENTAL_SCORING_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd, tmp_path):
+    for name in ("search_responses", "raw_posts", "model_classes"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for run in (streams.incremental_scoring, streams.incremental_ingest):
+        got = _without_id(run(spark, str(tmp_path)).collect())
+        assert got and got == _without_id(run(spark, odd).collect())
