@@ -27,6 +27,8 @@ from marketlens.session import ship_package
 LIST_WORDS, LIST_DOCUMENTS, LIST_SHARE = 20, 6, 0.8
 #: Documents that the scorer is trained on, at most.
 TRAINING_ROWS = 12_000
+#: Texts that a task hashes at once; the hashes take several times the room of the texts.
+BATCH_ROWS = 256
 ASPECTS = ("junk", "toxic")
 
 
@@ -80,11 +82,13 @@ def lists_found(text: Column, lists: list[list[str]]) -> Column:
 
     @F.pandas_udf("int")
     def found(texts: pd.Series) -> pd.Series:
-        hashes, begins = term_hashes(texts.tolist())
         out = np.zeros(len(texts), dtype=np.int32)
-        for k, words in enumerate(known):
-            before = np.concatenate(([0], np.cumsum(np.isin(hashes, words))))[begins]
-            out |= (before[1:] > before[:-1]).astype(np.int32) << k
+        for start in range(0, len(texts), BATCH_ROWS):
+            part = out[start:start + BATCH_ROWS]
+            hashes, begins = term_hashes(texts.iloc[start:start + BATCH_ROWS].tolist())
+            for k, words in enumerate(known):
+                before = np.concatenate(([0], np.cumsum(np.isin(hashes, words))))[begins]
+                part |= (before[1:] > before[:-1]).astype(np.int32) << k
         return pd.Series(out)
 
     return found(text)
@@ -136,6 +140,7 @@ def train(hashes: np.ndarray, sizes: np.ndarray, bad: np.ndarray, min_documents:
     keep = common[index]
     column = (np.cumsum(common) - 1)[index[keep]]
     row = np.repeat(np.arange(len(sizes)), sizes)[keep]
+    del index, keep  # as large as all words together
     n, d = len(sizes), int(common.sum())
     share = float(np.clip(bad.mean(), 1e-3, 1 - 1e-3)) if n else 0.001
     bias, weight = float(np.log(share / (1 - share))), np.zeros(d)
@@ -204,15 +209,16 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, training_rows: in
         training_rows)
     sample = {r["doc_id"]: r for r in chosen.collect()}
     voted.unpersist()
-    ids = documents.sparkSession.createDataFrame([(i,) for i in sample if i is not None], "_id long")
-    chosen_texts = known.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "left_semi")
+    wanted = documents.sparkSession.createDataFrame([(i,) for i in sample if i is not None], "_id long")
+    chosen_texts = known.join(F.broadcast(wanted), F.col("doc_id") == F.col("_id"), "left_semi")
     hashed = tokens(chosen_texts).mapInArrow(_hash_rows, "doc_id long, words binary").collect()
-    sets = [np.frombuffer(r["words"], np.uint64) for r in hashed]
-    words = np.concatenate([np.empty(0, np.uint64), *sets])
-    sizes = np.array([len(x) for x in sets], dtype=np.int64)
+    ids = [r["doc_id"] for r in hashed]
+    sizes = np.array([len(r["words"]) // 8 for r in hashed], dtype=np.int64)
+    words = np.frombuffer(b"".join(r["words"] for r in hashed), np.uint64)
+    del hashed  # as large as the words
     model = {}
     for a in ASPECTS:
-        votes = [tuple(sample[r["doc_id"]][c] for c in names[a]) for r in hashed]
+        votes = [tuple(sample[i][c] for c in names[a]) for i in ids]
         # Documents on which no labeller has an opinion teach nothing.
         told = np.array([any(v in (0, 1) for v in vote) for vote in votes], dtype=bool)
         bad = np.array([chance[a][vote] for vote in votes], dtype=float)
@@ -222,10 +228,12 @@ def fit(documents: DataFrame, labels: DataFrame | None = None, training_rows: in
 
 def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, sizes = features(batch["text"].to_pylist())
-        parts = np.split(words, np.cumsum(sizes)[:-1])
-        yield pa.record_batch([batch["doc_id"], pa.array([p.tobytes() for p in parts], pa.binary())],
-                              names=["doc_id", "words"])
+        for k in range(0, batch.num_rows, BATCH_ROWS):
+            part = batch.slice(k, BATCH_ROWS)
+            words, sizes = features(part["text"].to_pylist())
+            sets = np.split(words, np.cumsum(sizes)[:-1])
+            yield pa.record_batch([part["doc_id"], pa.array([s.tobytes() for s in sets], pa.binary())],
+                                  names=["doc_id", "words"])
 
 
 def classify(documents: DataFrame, model: dict, threshold: float = 0.5) -> DataFrame:
@@ -237,8 +245,8 @@ def classify(documents: DataFrame, model: dict, threshold: float = 0.5) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part = batch.slice(k, 256)
+            for k in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(k, BATCH_ROWS)
                 words, sizes = features(part["text"].to_pylist())
                 row, out = np.repeat(np.arange(len(sizes)), sizes), [part["doc_id"]]
                 for a in ASPECTS:

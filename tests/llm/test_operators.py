@@ -8,6 +8,7 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import (decontamination, jaccard_groups, packing, page_text, quality_rules, repeated_passages,
@@ -291,3 +292,13 @@ def test_toxic_words_are_learned_from_annotations(spark):
     unlabelled = weak_labels.classify(documents, weak_labels.fit(documents)).collect()
     assert all(r.toxic < 0.5 for r in unlabelled)
     assert weak_labels.classify(documents.limit(0), weak_labels.fit(documents.limit(0), labels)).count() == 0
+
+
+def test_words_of_texts_are_hashed_in_small_batches():
+    texts = [f"word{k} word{k % 7} again" for k in range(1000)]
+    batch = pa.record_batch([pa.array(range(1000)), pa.array(texts)], names=["doc_id", "text"])
+    got = list(weak_labels._hash_rows(iter([batch])))
+    assert max(b.num_rows for b in got) <= 256
+    rows = [r for b in got for r in b.to_pylist()]
+    assert [r["doc_id"] for r in rows] == list(range(1000))
+    assert all(r["words"] == weak_labels.features([t])[0].tobytes() for r, t in zip(rows, texts))
