@@ -24,9 +24,13 @@ class DayTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by_day: str):
         self.spark, self.path, self.schema, self.by_day = spark, path.rstrip("/"), schema, by_day
 
+    def started(self) -> bool:
+        """Whether anything was ever stored."""
+        return path_exists(self.spark, f"{self.path}/versions")
+
     def versions(self) -> DataFrame:
         """One row per day: the version and folder that count; no folder for a day emptied since."""
-        if not path_exists(self.spark, f"{self.path}/versions"):
+        if not self.started():
             return self.spark.createDataFrame([], VERSIONS)
         return (self.spark.read.schema(VERSIONS).parquet(f"{self.path}/versions")
                 .groupBy("dt").agg(F.max(F.struct("version", "folder")).alias("_v")).select("dt", "_v.*"))
@@ -44,8 +48,8 @@ class DayTable:
         return conform(self.spark.read.schema(schema).option("basePath", data)
                        .parquet(*[f"{data}/{f}" for f in folders]), schema)
 
-    def replace(self, days: DataFrame, rows: DataFrame) -> int:
-        """Make ``rows`` the whole contents of ``days`` (dt); other days stay untouched.
+    def replace(self, days: DataFrame | None, rows: DataFrame) -> int:
+        """Make ``rows`` the whole contents of ``days`` (dt; None: the days of the rows); other days stay untouched.
 
         Returns how many days were rewritten. Every row must belong to one of them."""
         before = self.versions()
@@ -55,6 +59,7 @@ class DayTable:
         dated.hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{self.path}/data/{folder}")
         filled = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(DAY, T.DateType())])) \
             .parquet(f"{self.path}/data/{folder}").select(DAY).distinct().withColumn("folder", F.lit(folder))
+        days = filled if days is None else days
         listed = (days.select(DAY).distinct().join(filled.withColumnRenamed(DAY, "_dt"), F.col(DAY).eqNullSafe(F.col("_dt")), "left")
                   .select(DAY, F.lit(version).cast("long").alias("version"), "folder").coalesce(1))
         listed.write.mode("append").parquet(f"{self.path}/versions")
