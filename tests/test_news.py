@@ -313,6 +313,7 @@ def test_news_sentiment_by_day_matches_python(spark, sf001):
 @pytest.mark.parametrize("query", [
     Q.nonempty_articles,
     Q.raw_articles,
+    Q.news_corpus,
 ])
 def test_pages_reach_python_in_small_batches(spark, odd, query):
     # Arrow's batches are as large as the session allows, 10,000 pages by default.
