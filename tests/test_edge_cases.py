@@ -126,5 +126,5 @@ def _simple_plan(df) -> str:
 
 def test_each_page_is_parsed_once(spark, sf0001):
     from marketlens.plans import news as NQ
-    assert _simple_plan(NQ.market_link_filter(spark, sf0001)).count("ArrowEvalPython [") == 1
-    assert _simple_plan(NQ.raw_articles(spark, sf0001)).count("ArrowEvalPython [") == 2
+    assert _simple_plan(NQ.market_link_filter(spark, sf0001)).count("BatchEvalPython [") == 1
+    assert _simple_plan(NQ.raw_articles(spark, sf0001)).count("BatchEvalPython [") == 2
